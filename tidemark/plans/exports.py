@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.quality import constraint_violations, split_valid
+from tidemark.plans.sqltext import ROW, ROW_LIST, differs
 from tidemark.session import new_work_dir
 from tidemark.sinks.parquet import read_current, replace_table
 from tidemark.sources.snapshots import consecutive_diffs, snapshot_changes
@@ -53,3 +54,45 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Insert, update and delete events between every export and the one before it."""
     diffs = consecutive_diffs(exports(spark, root), EMP)
     return diffs.withColumn(EMP.key, F.col(EMP.key).cast(EMP.type_of(EMP.key)))
+
+
+INITIAL_SNAPSHOT_SQL = f"""
+SELECT DISTINCT 'r' AS cdc_op, CAST({SNAPSHOT_TS_MS} AS BIGINT) AS cdc_ts_ms,
+       CAST({SNAPSHOT_LSN} AS BIGINT) AS cdc_lsn, CAST(emp_id AS INTEGER) AS emp_id, {ROW_LIST}
+FROM emp_exports WHERE export_date = DATE '{SNAPSHOT_EXPORT}'"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM emp_exports),
+d AS (
+  SELECT export_date, lag(export_date) OVER (ORDER BY export_date) AS prev
+  FROM (SELECT DISTINCT export_date FROM e)
+),
+n AS (SELECT e.* FROM e JOIN d USING (export_date) WHERE d.prev IS NOT NULL),
+o AS (SELECT e.*, d.export_date AS nxt FROM e JOIN d ON e.export_date = d.prev)
+SELECT coalesce(n.export_date, o.nxt) AS export_date,
+       CASE WHEN o.emp_id IS NULL THEN 'c' WHEN n.emp_id IS NULL THEN 'd' ELSE 'u' END AS cdc_op,
+       CAST(coalesce(n.emp_id, o.emp_id) AS INTEGER) AS emp_id,
+       {", ".join(f"CASE WHEN n.emp_id IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in ROW)}
+FROM n FULL OUTER JOIN o ON n.emp_id = o.emp_id AND n.export_date = o.nxt
+WHERE o.emp_id IS NULL OR n.emp_id IS NULL OR {differs('n', 'o', ROW)}"""
+
+_WIDTHS = EMP.warehouse_widths
+
+CONSTRAINT_REJECTS_SQL = (
+    "WITH r AS (SELECT DISTINCT * FROM emp_exports)\nSELECT DISTINCT export_date, emp_id, reason FROM (\n"
+    + "\n  UNION ALL\n".join(
+        [
+            f"  SELECT export_date, emp_id, 'too_long_{c}' AS reason FROM r WHERE length({c}) > {n}"
+            for c, n in _WIDTHS.items()
+        ]
+        + [
+            f"  SELECT export_date, emp_id, 'null_{c}' FROM r WHERE {c} IS NULL"
+            for c in EMP.not_null
+        ]
+        + [
+            "  SELECT export_date, emp_id, 'duplicate_key' FROM r"
+            " GROUP BY export_date, emp_id HAVING count(*) > 1"
+        ]
+    )
+    + "\n)"
+)

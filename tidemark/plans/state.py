@@ -11,6 +11,7 @@ from tidemark.functions.rows import rows_differ
 from tidemark.operators import state as st
 from tidemark.operators.summary import summarize
 from tidemark.plans.history import event_log
+from tidemark.plans.sqltext import ROW_LIST, differs, merged_state, state_of, summary_over
 from tidemark.sources.tables import read_table
 from tidemark.spec import EMP
 
@@ -81,3 +82,46 @@ def unguarded_merge_drift(spark: SparkSession, root: str) -> DataFrame:
 def incremental_department_summary(spark: SparkSession, root: str) -> DataFrame:
     """Department summary over the guarded state (no full-history rescan of the summary input)."""
     return summarize(st.live_rows(merge_guarded(spark, root)), EMP)
+
+
+LIVE_ROWS_SQL = f"""
+SELECT CAST(emp_id AS INTEGER) AS emp_id, {ROW_LIST}, is_deleted, last_cdc_op, last_synced_at
+FROM silver_state WHERE is_deleted = FALSE"""
+
+MERGE_LAST_ARRIVAL_SQL = merged_state(guard=False)
+
+MERGE_GUARDED_SQL = merged_state(guard=True)
+
+JDBC_UPSERT_SQL = f"""
+SELECT emp_id, {ROW_LIST}, is_deleted, last_cdc_op, last_synced_at
+FROM ({merged_state(guard=False, stamp=True)})"""
+
+_COMPARED = f"""
+FROM silver_state s FULL OUTER JOIN ({state_of()}) b ON CAST(s.emp_id AS INTEGER) = b.emp_id"""
+
+_ACTION = f"""
+CASE WHEN s.emp_id IS NULL THEN 'insert' WHEN b.emp_id IS NULL THEN 'untouched'
+     WHEN {differs('s', 'b')} THEN 'update' ELSE 'unchanged' END"""
+
+MERGE_EFFECTS_SQL = f"""
+SELECT count(*) FILTER (WHERE action = 'insert') AS inserted,
+       count(*) FILTER (WHERE action = 'update') AS updated,
+       count(*) FILTER (WHERE action = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE action = 'untouched') AS untouched
+FROM (SELECT {_ACTION} AS action {_COMPARED})"""
+
+AUDIT_TIMESTAMPS_SQL = f"""
+SELECT CAST(coalesce(s.emp_id, b.emp_id) AS INTEGER) AS emp_id, {_ACTION} AS action,
+       CASE WHEN {_ACTION} IN ('insert', 'update')
+            THEN TIMESTAMPTZ '2026-03-01 00:00:00+00' ELSE s.last_synced_at END AS last_synced_at
+{_COMPARED}"""
+
+UNGUARDED_MERGE_DRIFT_SQL = f"""
+SELECT a.emp_id, a.cdc_ts_ms AS arrival_ts_ms, g.cdc_ts_ms AS guarded_ts_ms,
+       a.is_deleted AS arrival_deleted, g.is_deleted AS guarded_deleted
+FROM ({MERGE_LAST_ARRIVAL_SQL}) a JOIN ({MERGE_GUARDED_SQL}) g ON a.emp_id = g.emp_id
+WHERE {differs('a', 'g')}"""
+
+INCREMENTAL_DEPARTMENT_SUMMARY_SQL = summary_over(
+    f"({MERGE_GUARDED_SQL}) AS g WHERE is_deleted = FALSE"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import state as st
 from tidemark.operators import summary as sm
 from tidemark.plans.history import AS_OF_MS, event_log
+from tidemark.plans.sqltext import LOG_DESC, state_of, summary_over, utc_day
 from tidemark.plans.state import state_dump
 from tidemark.spec import EMP
 
@@ -39,3 +40,31 @@ def department_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 def approx_department_salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile salary per department of live employees."""
     return sm.approx_quantiles(st.live_rows(st.current_state(event_log(spark, root), EMP)), EMP)
+
+
+DEPARTMENT_SUMMARY_SQL = summary_over("(SELECT * FROM silver_state WHERE is_deleted = FALSE)")
+
+DEPARTMENT_SUMMARY_AS_OF_SQL = summary_over(
+    f"({state_of(where=f'cdc_ts_ms <= {AS_OF_MS}')}) AS s WHERE NOT is_deleted"
+)
+
+DAILY_DEPARTMENT_SUMMARY_SQL = f"""
+WITH bounds AS (
+  SELECT min({utc_day()}) AS lo, max({utc_day()}) AS hi FROM bronze_history
+), days AS (
+  SELECT CAST(d AS DATE) AS day FROM bounds, range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), versions AS (
+  SELECT days.day, b.* FROM days JOIN bronze_history b ON {utc_day('b.cdc_ts_ms')} <= days.day
+  QUALIFY row_number() OVER (PARTITION BY days.day, b.emp_id ORDER BY {LOG_DESC}) = 1
+)
+{summary_over("versions WHERE cdc_op IS DISTINCT FROM 'd'", by="day")}"""
+
+DEPARTMENT_NAME_COLLISIONS_SQL = f"""
+WITH live AS ({state_of()}),
+names AS (
+  SELECT dept_name, count(*) AS headcount,
+         lower(regexp_replace(dept_name, '^\\s+|\\s+$', '', 'g')) AS folded
+  FROM live WHERE NOT is_deleted AND dept_name IS NOT NULL GROUP BY dept_name
+)
+SELECT folded, dept_name, headcount FROM names
+QUALIFY count(*) OVER (PARTITION BY folded) >= 2"""

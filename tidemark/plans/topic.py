@@ -263,3 +263,16 @@ def warehouse_backfill(spark: SparkSession, root: str, target: str | None = None
     target = target or new_work_dir(spark, "state")
     replace_table(state, target)
     return read_current(spark, target)
+
+
+DROP_TOMBSTONES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM change_messages
+WHERE value IS NOT NULL"""
+
+OFFSET_GAP_CHECK_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM change_messages)
+) WHERE nxt > "offset" + 1"""

@@ -218,11 +218,42 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def event_stream_frame(
-    raw: DataFrame, spec: TableSpec, topic: str, image: str = "coalesce"
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A large file stored as one row group is read by one task; parsing its JSON
+    is the costly step, so such a scan is redistributed first.  Scans that
+    already have a split per core are left alone.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
+def classified(raw: DataFrame, spec: TableSpec, extra: Sequence[str] = ("timestamp",)) -> DataFrame:
+    """Parse each record once: position, ``extra`` columns, ``payload``, ``reason``, and the raw
+    ``value`` of rejected records only (NULL for records that decode)."""
+    parsed = parse_envelope(raw, spec)
+    rejected_value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return parsed.select(*POSITION, *extra, "payload", "reason", rejected_value)
+
+
+def parsed_positions(
+    raw: DataFrame, spec: TableSpec, extra: Sequence[str] = ("timestamp",)
 ) -> DataFrame:
+    """:func:`classified` records, one per position.
+
+    Filters on parsed fields belong after this step: the de-duplication is the
+    point where the parsed struct is materialized, so the optimizer cannot push
+    a filter below it and parse the JSON once more for every reference.
+    """
+    return distinct_records(classified(raw, spec, extra))
+
+
+def event_stream_frame(raw: DataFrame, spec: TableSpec, topic: str) -> DataFrame:
     """Topic filter, tombstone drop and envelope parse: the stateless front of the event log."""
-    return parse_envelope(drop_tombstones(select_topic(raw, topic)), spec)
+    return classified(drop_tombstones(select_topic(raw, topic)), spec)
 
 
 def topic_events(
@@ -230,14 +261,13 @@ def topic_events(
 ) -> DataFrame:
     """Decoded events of one topic, one per record position (``topic, partition, offset``),
     together with the broker ``timestamp``."""
-    parsed = event_stream_frame(raw, spec, topic)
-    events = decoded_events(parsed, spec, image, keep=(*POSITION, "timestamp"))
-    return distinct_records(events)
+    parsed = parsed_positions(drop_tombstones(select_topic(raw, topic)), spec)
+    return decoded_events(parsed, spec, image, keep=(*POSITION, "timestamp"))
 
 
 def topic_rejects(raw: DataFrame, spec: TableSpec, topic: str) -> DataFrame:
     """Quarantined records of one topic, one per record position."""
-    return distinct_records(rejected_records(event_stream_frame(raw, spec, topic)))
+    return rejected_records(parsed_positions(drop_tombstones(select_topic(raw, topic)), spec))
 
 
 def image_field_names(raw: DataFrame) -> DataFrame:
@@ -257,18 +287,14 @@ def image_field_names(raw: DataFrame) -> DataFrame:
         ]
     )
     text = value_text()
-    env = F.from_json(text, loose)
-    return (
-        raw.withColumn("_env", F.when(F.is_valid_utf8(text), env))
-        .where(F.col("_env.payload").isNotNull())
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            F.col("_env.payload.ts_ms").alias("ts_ms"),
-            F.array_union(
-                F.coalesce(F.map_keys("_env.payload.before"), F.array().cast("array<string>")),
-                F.coalesce(F.map_keys("_env.payload.after"), F.array().cast("array<string>")),
-            ).alias("fields"),
-        )
+    env = F.when(F.is_valid_utf8(text), F.from_json(text, loose))
+    names = raw.select(
+        *POSITION,
+        env["payload"]["ts_ms"].alias("ts_ms"),
+        env["payload"].isNotNull().alias("_parsed"),
+        F.array_union(
+            F.coalesce(F.map_keys(env["payload"]["before"]), F.array().cast("array<string>")),
+            F.coalesce(F.map_keys(env["payload"]["after"]), F.array().cast("array<string>")),
+        ).alias("fields"),
     )
+    return distinct_records(names).where(F.col("_parsed")).drop("_parsed")

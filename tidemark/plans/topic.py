@@ -36,13 +36,16 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, root: str) -> DataFrame:
-    """Non-tombstone records of the employee topic, parsed once and classified."""
-    return envelope.event_stream_frame(records(spark, root), EMP, EMP_TOPIC)
+    """Non-tombstone records of the employee topic, parsed once and classified, one per position."""
+    topic = envelope.drop_tombstones(envelope.select_topic(records(spark, root), EMP_TOPIC))
+    return envelope.parsed_positions(envelope.spread(topic), EMP)
 
 
 def topic_events(spark: SparkSession, root: str, image: str = "coalesce") -> DataFrame:
     """Decoded events of the employee topic, one per record position."""
-    return envelope.topic_events(records(spark, root), EMP, EMP_TOPIC, image)
+    return envelope.decoded_events(
+        parsed_records(spark, root), EMP, image, keep=(*envelope.POSITION, "timestamp")
+    )
 
 
 def drop_tombstones(spark: SparkSession, root: str) -> DataFrame:
@@ -52,28 +55,24 @@ def drop_tombstones(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Typed envelope fields of every record of the employee topic."""
-    fields = envelope.envelope_fields(parsed_records(spark, root), EMP)
-    return envelope.distinct_records(fields, ("partition", "offset"))
+    return envelope.envelope_fields(parsed_records(spark, root), EMP)
 
 
 def table_include_filter(spark: SparkSession, root: str) -> DataFrame:
     """Positions of the records, on any topic, that carry changes of the captured tables."""
-    parsed = envelope.parse_envelope(envelope.drop_tombstones(records(spark, root)), EMP)
-    kept = envelope.select_tables(parsed, EMP_INCLUDE)
-    return kept.select("topic", "partition", "offset").distinct()
+    parsed = envelope.parsed_positions(envelope.spread(envelope.drop_tombstones(records(spark, root))), EMP)
+    return envelope.select_tables(parsed, EMP_INCLUDE).select("topic", "partition", "offset")
 
 
 def change_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Operation, capture time and log position of every parseable record."""
     parsed = parsed_records(spark, root).where(F.col("payload").isNotNull())
-    return envelope.distinct_records(envelope.change_metadata(parsed), ("partition", "offset"))
+    return envelope.change_metadata(parsed)
 
 
 def _flatten(spark: SparkSession, root: str, image: str) -> DataFrame:
     events = envelope.decoded_events(parsed_records(spark, root), EMP, image, ("partition", "offset"))
-    return envelope.distinct_records(events, ("partition", "offset")).select(
-        "partition", "offset", *EMP.columns
-    )
+    return events.select("partition", "offset", *EMP.columns)
 
 
 def flatten_coalesce(spark: SparkSession, root: str) -> DataFrame:
@@ -121,9 +120,7 @@ def decode_timestamp_values(spark: SparkSession, root: str) -> DataFrame:
 def bronze_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Records of the employee topic that cannot become events, each with its reason."""
     rejects = envelope.rejected_records(parsed_records(spark, root))
-    return envelope.distinct_records(rejects, ("partition", "offset")).select(
-        "partition", "offset", "reason", "value"
-    )
+    return rejects.select("partition", "offset", "reason", "value")
 
 
 def bronze_events(spark: SparkSession, root: str) -> DataFrame:
@@ -162,12 +159,12 @@ def changed_fields(spark: SparkSession, root: str) -> DataFrame:
 def unknown_row_fields(spark: SparkSession, root: str) -> DataFrame:
     """Image members missing from the declared row schema, which decoding drops."""
     topic = envelope.drop_tombstones(envelope.select_topic(records(spark, root), EMP_TOPIC))
-    return audit.unknown_fields(topic, EMP)
+    return audit.unknown_fields(envelope.spread(topic), EMP)
 
 
 def delete_tombstone_check(spark: SparkSession, root: str) -> DataFrame:
     """Deletes without their tombstone and tombstones without a delete."""
-    topic = envelope.select_topic(records(spark, root), EMP_TOPIC)
+    topic = envelope.spread(envelope.select_topic(records(spark, root), EMP_TOPIC))
     parsed = envelope.parse_envelope(topic, EMP)
     narrow = parsed.select(
         "partition",
@@ -188,14 +185,12 @@ def capture_lag_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly capture and delivery lag of the employee topic's changes."""
     parsed = parsed_records(spark, root).where(F.col("reason").isNull())
     narrow = parsed.select(
-        "partition",
-        "offset",
         F.col("payload.op").alias("op"),
         F.col("payload.ts_ms").alias("ts_ms"),
         F.col("payload.source.ts_ms").alias("source_ts_ms"),
         "timestamp",
     )
-    return audit.capture_lag(envelope.distinct_records(narrow, ("partition", "offset")))
+    return audit.capture_lag(narrow)
 
 
 def most_changed_employees(spark: SparkSession, root: str, top: int = 20) -> DataFrame:

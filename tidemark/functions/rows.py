@@ -54,8 +54,12 @@ def change_id(columns: Sequence[str]) -> Column:
 
 
 def source_position(partition: Column, offset: Column) -> Column:
-    """Unique 64-bit id of a record from its topic partition and offset."""
-    return partition.cast(T.LongType()) * F.lit(1 << 48) + offset
+    """Unique 64-bit id of a record, ordered by offset and then partition.
+
+    Offsets stay below 2^47 and partitions below 2^16, so the id neither
+    overflows nor collides.
+    """
+    return offset * F.lit(1 << 16) + partition.cast(T.LongType())
 
 
 def mean_2dp(measure: str) -> Column:

@@ -102,3 +102,135 @@ def distinct_changes(where: str = "") -> str:
 SELECT * FROM bronze_history {cond}
 QUALIFY row_number() OVER (
   PARTITION BY emp_id, cdc_op, cdc_ts_ms, cdc_lsn ORDER BY bronze_id) = 1"""
+
+
+# Standard padded base64, as the wire decimal must be.
+_B64 = "^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+
+
+def wire_unscaled(s: str) -> str:
+    """Signed integer of a base64 two's-complement string of 1 to 8 bytes, else NULL."""
+    b = f"try(from_base64({s}))"
+    n = f"octet_length({b})"
+    u = f"CAST(('0x' || hex({b})) AS HUGEINT)"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '{_B64}') AND length({s}) <= 12 "
+        f"AND {n} BETWEEN 1 AND 8 THEN "
+        f"CASE WHEN {u} >= (CAST(1 AS HUGEINT) << (8 * {n} - 1)) "
+        f"THEN {u} - (CAST(1 AS HUGEINT) << (8 * {n})) ELSE {u} END END)"
+    )
+
+
+def wire_decimal_valid(s: str) -> str:
+    return f"coalesce(abs({wire_unscaled(s)}) <= 9999999999, false)"
+
+
+def wire_decimal(s: str) -> str:
+    u = wire_unscaled(s)
+    return f"(CASE WHEN abs({u}) <= 9999999999 THEN CAST(CAST({u} AS DECIMAL(20, 0)) * 0.01 AS DECIMAL(10, 2)) END)"
+
+
+def _long(path: str) -> str:
+    return (
+        f"(CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(j, '{path}') AS BIGINT) END)"
+    )
+
+
+def _int(path: str) -> str:
+    return (
+        f"(CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(j, '{path}') AS INTEGER) END)"
+    )
+
+
+def _str(path: str) -> str:
+    return f"json_extract_string(j, '{path}')"
+
+
+# Wire form of each row field: how to read it from an image and decode it.
+_WIRE = {
+    "emp_id": (_int, None),
+    "first_name": (_str, None),
+    "last_name": (_str, None),
+    "dept_name": (_str, None),
+    "city_location": (_str, None),
+    "designation": (_str, None),
+    "salary": (_str, wire_decimal),
+    "hire_date": (_int, lambda x: f"(DATE '1970-01-01' + {x})"),
+    "status": (_str, None),
+    "email": (_str, None),
+    "updated_at": (_long, lambda x: f"make_timestamp({x})"),
+}
+
+
+def image_field(side: str, name: str) -> str:
+    read, _ = _WIRE[name]
+    return read(f"$.payload.{side}.{name}")
+
+
+def decoded(name: str, wire: str) -> str:
+    _, dec = _WIRE[name]
+    return dec(wire) if dec else wire
+
+
+def classified_records(where: str = "topic = 'hrcdc.public.emp'") -> str:
+    """Non-tombstone records, one per position, with their parsed fields and reject reason."""
+    after_obj = "json_type(j, '$.payload.after') = 'OBJECT'"
+    img_key = f"CASE WHEN {after_obj} THEN {image_field('after', 'emp_id')} ELSE {image_field('before', 'emp_id')} END"
+    img_sal = f"CASE WHEN {after_obj} THEN {image_field('after', 'salary')} ELSE {image_field('before', 'salary')} END"
+    return f"""
+SELECT *,
+  CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+       WHEN NOT payload_ok THEN 'no_payload'
+       WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'bad_op'
+       WHEN ts_ms IS NULL THEN 'no_time'
+       WHEN img_key IS NULL THEN 'no_key'
+       WHEN img_salary IS NOT NULL AND NOT {wire_decimal_valid('img_salary')} THEN 'bad_salary'
+  END AS reason
+FROM (
+  SELECT *,
+    coalesce(json_type(j, '$.payload') = 'OBJECT', false) AS payload_ok,
+    CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN {_str('$.payload.op')} END AS op,
+    CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN {_long('$.payload.ts_ms')} END AS ts_ms,
+    {_long('$.payload.source.lsn')} AS lsn,
+    {_long('$.payload.source.ts_ms')} AS source_ts_ms,
+    {_str('$.payload.source.schema')} AS src_schema,
+    {_str('$.payload.source.table')} AS src_table,
+    coalesce(json_type(j, '$.payload.before') = 'OBJECT', false) AS has_before,
+    coalesce({after_obj}, false) AS has_after,
+    {img_key} AS img_key,
+    {img_sal} AS img_salary
+  FROM (
+    SELECT topic, "partition", "offset", "timestamp", key, value,
+           CASE WHEN try(json_valid(try(decode(value)))) THEN try(decode(value)) END AS j
+    FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value
+          FROM change_messages WHERE value IS NOT NULL AND {where})
+  )
+)"""
+
+
+def flattened(image: str = "coalesce") -> str:
+    """Decoded row columns of a classified record."""
+    cols = []
+    for name in _WIRE:
+        if image == "coalesce":
+            wire = f"coalesce({image_field('after', name)}, {image_field('before', name)})"
+        else:
+            wire = (
+                f"CASE WHEN has_after THEN {image_field('after', name)} "
+                f"ELSE {image_field('before', name)} END"
+            )
+        cols.append(f"{decoded(name, wire)} AS {name}")
+    return ",\n  ".join(cols)
+
+
+def topic_events(image: str = "coalesce") -> str:
+    """Decoded events of the employee topic, one per position, with their position."""
+    return f"""
+SELECT topic, "partition", "offset", "timestamp", op AS cdc_op, ts_ms AS cdc_ts_ms, lsn AS cdc_lsn,
+  {flattened(image)}
+FROM ({classified_records()}) WHERE reason IS NULL"""
+
+
+EVENT_COLUMNS = "cdc_op, cdc_ts_ms, cdc_lsn, emp_id, " + ROW_LIST

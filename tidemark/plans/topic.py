@@ -22,6 +22,18 @@ from tidemark.operators.state import (
     mark_deletes,
 )
 from tidemark.sinks.parquet import read_current, replace_table
+from tidemark.plans.sqltext import (
+    EVENT_COLUMNS,
+    ROW,
+    ROW_LIST,
+    classified_records,
+    decoded,
+    image_field,
+    state_of,
+    wire_decimal,
+    wire_decimal_valid,
+)
+from tidemark.plans.sqltext import topic_events as sql_topic_events
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 from tidemark.spec import EMP, EMP_INCLUDE, EMP_TOPIC
@@ -145,7 +157,8 @@ def _kept_updates(spark: SparkSession, root: str) -> DataFrame:
 def salary_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Updates that changed the salary, with old and new value and the change in percent."""
     changes = audit.measure_changes(_kept_updates(spark, root), EMP)
-    return changes.dropDuplicates([EMP.key, "cdc_ts_ms", "cdc_lsn"])
+    keys = [EMP.key, "cdc_ts_ms", "cdc_lsn"]
+    return earliest_per_key(changes, keys, ["offset", "partition"]).drop("partition", "offset")
 
 
 def changed_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +166,9 @@ def changed_fields(spark: SparkSession, root: str) -> DataFrame:
     updates = _kept_updates(spark, root).where(
         F.col("payload.before").isNotNull() & F.col("payload.after").isNotNull()
     )
-    return audit.changed_fields(updates, EMP).dropDuplicates([EMP.key, "cdc_ts_ms", "cdc_lsn"])
+    keys = [EMP.key, "cdc_ts_ms", "cdc_lsn"]
+    changed = audit.changed_fields(updates, EMP)
+    return earliest_per_key(changed, keys, ["offset", "partition"]).drop("partition", "offset")
 
 
 def unknown_row_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -271,3 +286,189 @@ FROM (
          lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
   FROM (SELECT DISTINCT topic, "partition", "offset" FROM change_messages)
 ) WHERE nxt > "offset" + 1"""
+
+BRONZE_REJECTS_SQL = f"""
+SELECT "partition", "offset", reason, value FROM ({classified_records()}) WHERE reason IS NOT NULL"""
+
+PARSE_ENVELOPE_SQL = f"""
+SELECT "partition", "offset", payload_ok AS parsed,
+       CASE WHEN payload_ok THEN op END AS op, CASE WHEN payload_ok THEN ts_ms END AS ts_ms,
+       CASE WHEN payload_ok THEN lsn END AS lsn, CASE WHEN payload_ok THEN src_schema END AS src_schema,
+       CASE WHEN payload_ok THEN src_table END AS src_table,
+       CASE WHEN payload_ok THEN has_before END AS has_before,
+       CASE WHEN payload_ok THEN has_after END AS has_after,
+       CASE WHEN payload_ok THEN img_key END AS emp_id
+FROM ({classified_records()})"""
+
+CHANGE_METADATA_SQL = f"""
+SELECT "partition", "offset", op AS cdc_op, ts_ms AS cdc_ts_ms, lsn AS cdc_lsn
+FROM ({classified_records()}) WHERE payload_ok"""
+
+TABLE_INCLUDE_FILTER_SQL = f"""
+SELECT topic, "partition", "offset" FROM ({classified_records("TRUE")})
+WHERE payload_ok AND src_schema || '.' || src_table IN ({", ".join(repr(x) for x in EMP_INCLUDE)})"""
+
+FLATTEN_COALESCE_SQL = f"""
+SELECT "partition", "offset", emp_id, {ROW_LIST} FROM ({sql_topic_events("coalesce")})"""
+
+FLATTEN_ROW_IMAGE_SQL = f"""
+SELECT "partition", "offset", emp_id, {ROW_LIST} FROM ({sql_topic_events("row")})"""
+
+
+def _wire_values(name: str) -> str:
+    return f"""
+SELECT DISTINCT wire FROM (
+  SELECT {image_field('before', name)} AS wire FROM ({classified_records()}) WHERE payload_ok
+  UNION ALL
+  SELECT {image_field('after', name)} FROM ({classified_records()}) WHERE payload_ok
+) WHERE wire IS NOT NULL"""
+
+
+DECODE_DECIMAL_SQL = f"""
+SELECT wire, {wire_decimal('wire')} AS salary, {wire_decimal_valid('wire')} AS valid
+FROM ({_wire_values('salary')})"""
+
+DECODE_DATE_SQL = f"""
+SELECT wire, {decoded('hire_date', 'wire')} AS hire_date FROM ({_wire_values('hire_date')})"""
+
+DECODE_TIMESTAMP_SQL = f"""
+SELECT wire, {decoded('updated_at', 'wire')} AS updated_at FROM ({_wire_values('updated_at')})"""
+
+BRONZE_EVENTS_SQL = f"SELECT {EVENT_COLUMNS} FROM ({sql_topic_events()})"
+
+DEDUPE_REDELIVERED_EVENTS_SQL = f"""
+SELECT {EVENT_COLUMNS} FROM ({sql_topic_events()})
+QUALIFY row_number() OVER (
+  PARTITION BY emp_id, cdc_op, cdc_ts_ms, cdc_lsn ORDER BY "partition", "offset") = 1"""
+
+_UPDATES = f"""
+SELECT * FROM ({classified_records()}) WHERE reason IS NULL AND op = 'u'"""
+
+SALARY_CHANGE_EVENTS_SQL = f"""
+SELECT emp_id, cdc_ts_ms, cdc_lsn, old_salary, new_salary,
+       CASE WHEN old_salary <> 0 THEN (CAST(new_salary AS DOUBLE) - CAST(old_salary AS DOUBLE))
+            / CAST(old_salary AS DOUBLE) * 100.0 END AS pct_change
+FROM (
+  SELECT coalesce({image_field('after', 'emp_id')}, {image_field('before', 'emp_id')}) AS emp_id,
+         ts_ms AS cdc_ts_ms, lsn AS cdc_lsn, "offset", "partition",
+         {decoded('salary', image_field('before', 'salary'))} AS old_salary,
+         {decoded('salary', image_field('after', 'salary'))} AS new_salary
+  FROM ({_UPDATES})
+) WHERE old_salary IS NOT NULL AND new_salary IS NOT NULL AND old_salary <> new_salary
+QUALIFY row_number() OVER (PARTITION BY emp_id, cdc_ts_ms, cdc_lsn ORDER BY "offset", "partition") = 1"""
+
+_CHANGED = ", ".join(
+    f"CASE WHEN {decoded(c, image_field('before', c))} IS DISTINCT FROM "
+    f"{decoded(c, image_field('after', c))} THEN '{c}' END"
+    for c in sorted(ROW)
+)
+
+CHANGED_FIELDS_SQL = f"""
+SELECT coalesce({image_field('after', 'emp_id')}, {image_field('before', 'emp_id')}) AS emp_id,
+       ts_ms AS cdc_ts_ms, lsn AS cdc_lsn, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
+FROM ({_UPDATES}) WHERE has_before AND has_after
+QUALIFY row_number() OVER (
+  PARTITION BY coalesce({image_field('after', 'emp_id')}, {image_field('before', 'emp_id')}), ts_ms, lsn
+  ORDER BY "offset", "partition") = 1"""
+
+MOST_CHANGED_EMPLOYEES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, emp_id) AS INTEGER) AS rank, emp_id, changes
+FROM (
+  SELECT emp_id, count(*) AS changes
+  FROM (SELECT DISTINCT emp_id, cdc_op, cdc_ts_ms, cdc_lsn FROM ({sql_topic_events()}))
+  GROUP BY emp_id ORDER BY changes DESC, emp_id LIMIT 20
+)"""
+
+_TOPIC_STATE = f"""
+SELECT * FROM ({sql_topic_events()})
+QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY cdc_ts_ms DESC NULLS LAST,
+  cdc_lsn DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1"""
+
+
+def _reconcile(left: str, right: str, missing_left: str, missing_right: str) -> str:
+    names = ", ".join(f"CASE WHEN l.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in sorted(ROW))
+    diff = f"list_filter([{names}], lambda x: x IS NOT NULL)"
+    return f"""
+SELECT * FROM (
+  SELECT CAST(coalesce(l.emp_id, r.emp_id) AS INTEGER) AS emp_id,
+         CASE WHEN r.emp_id IS NULL THEN '{missing_right}' WHEN l.emp_id IS NULL THEN '{missing_left}'
+              WHEN len({diff}) > 0 THEN 'different' END AS kind,
+         CASE WHEN r.emp_id IS NOT NULL AND l.emp_id IS NOT NULL THEN {diff}
+              ELSE CAST([] AS VARCHAR[]) END AS columns
+  FROM ({left}) l FULL OUTER JOIN ({right}) r ON l.emp_id = r.emp_id
+) WHERE kind IS NOT NULL"""
+
+
+STATE_RECONCILIATION_SQL = _reconcile(
+    f"SELECT * FROM ({_TOPIC_STATE}) WHERE cdc_op IS DISTINCT FROM 'd'",
+    "SELECT DISTINCT * FROM emp_exports WHERE export_date = (SELECT max(export_date) FROM emp_exports)",
+    "missing_in_state",
+    "missing_in_export",
+)
+
+_CUT = ", ".join(
+    f"substr({c}, 1, {EMP.warehouse_widths[c]}) AS {c}" if c in EMP.warehouse_widths else c
+    for c in ("emp_id",) + ROW
+)
+
+RESNAPSHOT_RECONCILIATION_SQL = _reconcile(
+    f"""SELECT {_CUT} FROM ({sql_topic_events()}) WHERE cdc_op = 'r'
+        QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY "offset", "partition") = 1""",
+    f"SELECT * FROM ({state_of()}) WHERE NOT is_deleted",
+    "missing_in_snapshot",
+    "missing_in_warehouse",
+)
+
+CAPTURE_LAG_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(source_ts_ms * 1000)) AS hour, count(*) AS records,
+       CAST(avg(ts_ms - source_ts_ms) AS DOUBLE) AS avg_capture_ms, max(ts_ms - source_ts_ms) AS max_capture_ms,
+       CAST(avg(epoch_ms("timestamp") - ts_ms) AS DOUBLE) AS avg_delivery_ms,
+       max(epoch_ms("timestamp") - ts_ms) AS max_delivery_ms
+FROM ({classified_records()})
+WHERE reason IS NULL AND op <> 'r' AND source_ts_ms IS NOT NULL
+GROUP BY 1"""
+
+DELETE_TOMBSTONE_CHECK_SQL = f"""
+WITH p AS (
+  SELECT "partition", "offset", key, value IS NULL AS is_tomb,
+         coalesce(payload_ok AND op = 'd', false) AS is_del
+  FROM ({classified_records()})
+  UNION ALL
+  SELECT DISTINCT "partition", "offset", key, TRUE, FALSE FROM change_messages
+  WHERE topic = '{EMP_TOPIC}' AND value IS NULL
+), w AS (
+  SELECT *, lead(is_tomb) OVER (PARTITION BY "partition", key ORDER BY "offset") AS next_tomb,
+            lag(is_del) OVER (PARTITION BY "partition", key ORDER BY "offset") AS prev_del
+  FROM p
+)
+SELECT "partition", "offset", 'delete_without_tombstone' AS kind, decode(key) AS key
+FROM w WHERE is_del AND NOT coalesce(next_tomb, false)
+UNION ALL
+SELECT "partition", "offset", 'tombstone_without_delete', decode(key)
+FROM w WHERE is_tomb AND NOT coalesce(prev_del, false)"""
+
+_DECLARED = ", ".join(repr(c) for c in EMP.columns)
+
+UNKNOWN_ROW_FIELDS_SQL = f"""
+SELECT field, count(*) AS records, min(ts_ms) AS first_ts_ms FROM (
+  SELECT ts_ms, unnest(list_distinct(
+    (CASE WHEN has_before THEN json_keys(j, '$.payload.before') ELSE [] END) ||
+    (CASE WHEN has_after THEN json_keys(j, '$.payload.after') ELSE [] END))) AS field
+  FROM ({classified_records()}) WHERE payload_ok
+) WHERE field NOT IN ({_DECLARED}) GROUP BY field"""
+
+WAREHOUSE_BACKFILL_SQL = f"""
+SELECT CAST(emp_id AS INTEGER) AS emp_id, {ROW_LIST}, is_deleted, last_cdc_op, cdc_ts_ms, cdc_lsn
+FROM (
+  SELECT emp_id, {ROW_LIST}, is_deleted, last_cdc_op, CAST(NULL AS BIGINT) AS cdc_ts_ms,
+         CAST(NULL AS BIGINT) AS cdc_lsn, 0 AS ev, 0 AS src, CAST(NULL AS BIGINT) AS pos
+  FROM silver_state
+  UNION ALL
+  SELECT emp_id, {ROW_LIST}, cdc_op IS NOT DISTINCT FROM 'd', cdc_op, cdc_ts_ms, cdc_lsn, 1, 0, bronze_id
+  FROM bronze_history
+  UNION ALL
+  SELECT emp_id, {ROW_LIST}, cdc_op IS NOT DISTINCT FROM 'd', cdc_op, cdc_ts_ms, cdc_lsn, 1, 1, "offset"
+  FROM ({sql_topic_events()})
+)
+QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY ev DESC, cdc_ts_ms DESC NULLS LAST,
+  cdc_lsn DESC NULLS LAST, src DESC, pos DESC) = 1"""

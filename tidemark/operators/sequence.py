@@ -27,6 +27,20 @@ from pyspark.sql import functions as F
 _B = "_seq_bucket"
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of per-bucket summaries onto rows by key and bucket, NULL equal to NULL."""
+    on = [*keys, _B]
+    s = summary.select(
+        *[F.col(c).alias(f"_seq_j_{c}") for c in on],
+        *[c for c in summary.columns if c not in on],
+    )
+    cond = None
+    for c in on:
+        term = F.col(c).eqNullSafe(F.col(f"_seq_j_{c}"))
+        cond = term if cond is None else cond & term
+    return rows.join(s, cond, "left").drop(*[f"_seq_j_{c}" for c in on])
+
+
 def time_bucket(column: str, width: int) -> Column:
     """Bucket of a numeric order column: ``floor(column / width)``."""
     return F.floor(F.col(column) / F.lit(width)).cast("bigint")
@@ -72,7 +86,7 @@ def with_previous(
         F.lag(F.lit(True)).over(across).alias("_seq_had"),
         *[F.lag(F.col(c)).over(across).alias("_seq_t_" + c) for c in carry],
     )
-    joined = d.join(tails, on=[*keys, _B], how="left")
+    joined = _join_back(d, tails, keys)
     head = F.col("_seq_pos") == 1
     out = joined.select(
         *[c for c in df.columns],
@@ -119,7 +133,7 @@ def with_position(
     offsets = counts.select(
         *keys, _B, F.coalesce(F.sum("_seq_n").over(across), F.lit(0)).alias("_seq_before")
     )
-    joined = d.join(offsets, on=[*keys, _B], how="left")
+    joined = _join_back(d, offsets, keys)
     return joined.select(
         *df.columns, (F.col("_seq_before") + F.col("_seq_pos")).cast("int").alias(name)
     )
@@ -146,5 +160,5 @@ def with_running_max(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     before = peaks.select(*keys, _B, F.max("_seq_peak").over(across).alias("_seq_before"))
-    joined = d.join(before, on=[*keys, _B], how="left")
+    joined = _join_back(d, before, keys)
     return joined.select(*df.columns, F.greatest("_seq_in", "_seq_before").alias(name))

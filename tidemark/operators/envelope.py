@@ -225,10 +225,13 @@ def spread(raw: DataFrame) -> DataFrame:
     is the costly step, so such a scan is redistributed first.  Scans that
     already have a split per core are left alone.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
+    try:
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return raw
+    return raw.repartition(cores) if splits < cores else raw
 
 
 def classified(raw: DataFrame, spec: TableSpec, extra: Sequence[str] = ("timestamp",)) -> DataFrame:

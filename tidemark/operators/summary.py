@@ -98,7 +98,10 @@ def department_name_collisions(live: DataFrame, spec: TableSpec) -> DataFrame:
     """Stored group names that differ only in case or surrounding white space."""
     g = spec.group_by
     named = live.where(F.col(g).isNotNull()).groupBy(g).agg(F.count(F.lit(1)).alias("headcount"))
-    folded = named.withColumn("folded", F.lower(F.regexp_replace(F.col(g), r"^\s+|\s+$", "")))
+    # (?U) makes \s match every Unicode white-space character, not only ASCII ones.
+    folded = named.withColumn(
+        "folded", F.lower(F.regexp_replace(F.col(g), r"(?U)^\s+|\s+$", ""))
+    )
     w = Window.partitionBy("folded")
     return (
         folded.withColumn("_names", F.count(F.lit(1)).over(w))

@@ -135,6 +135,12 @@ def bronze_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejects.select("partition", "offset", "reason", "value")
 
 
+def rejects_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records of the employee topic per day and reason, to watch decoding failures."""
+    rejected = parsed_records(spark, root).where(F.col("reason").isNotNull())
+    return audit.daily_rejects(rejected)
+
+
 def bronze_events(spark: SparkSession, root: str) -> DataFrame:
     """The event log's rows: one decoded event per record position of the employee topic."""
     return topic_events(spark, root).select(*EMP.event_schema.names)
@@ -472,3 +478,7 @@ FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY ev DESC, cdc_ts_ms DESC NULLS LAST,
   cdc_lsn DESC NULLS LAST, src DESC, pos DESC) = 1"""
+
+REJECTS_DAILY_SUMMARY_SQL = f"""
+SELECT CAST("timestamp" AS DATE) AS day, reason, count(*) AS records
+FROM ({classified_records()}) WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -68,3 +68,11 @@ def test_sql_statements_name_every_column():
     assert "ON DUPLICATE KEY UPDATE" in mysql
     ddl = create_table_statement("emp_silver", EMP.state_schema, EMP, key=["emp_id"])
     assert '"dept_name" VARCHAR(50)' in ddl and "PRIMARY KEY" in ddl
+
+
+def test_guarded_merge_statement_compares_change_order():
+    cols = [c for c in EMP.state_schema.names if c != "emp_id"]
+    merge = upsert_statement("s", "st", "emp_id", cols, guard=True)
+    assert 'WHEN MATCHED AND (t."cdc_ts_ms" IS NULL OR s."cdc_ts_ms" > t."cdc_ts_ms"' in merge
+    with pytest.raises(ValueError):
+        upsert_statement("s", "st", "emp_id", cols, dialect="mysql", guard=True)

@@ -74,18 +74,22 @@ def upsert_statement(
     columns: Sequence[str],
     dialect: str = "ansi",
     stamp: str | None = "last_synced_at",
+    guard: bool = False,
 ) -> str:
     """One statement that upserts a staging table into a keyed target.
 
     New keys are inserted; every listed column of an existing key is overwritten;
     other keys are left alone.  ``stamp`` is set to the current time on written rows.
     ``dialect`` is ``mysql`` (``INSERT ... ON DUPLICATE KEY UPDATE``) or ``ansi``
-    (``MERGE``).
+    (``MERGE``).  With ``guard`` (``MERGE`` only) an existing row is replaced only
+    when the staged change is not older by ``(cdc_ts_ms, cdc_lsn)``, NULL lowest.
     """
     def q(c: str) -> str:
         return _q(c, dialect)
 
     cols = [key, *columns]
+    if dialect == "mysql" and guard:
+        raise ValueError("guarded upserts need a MERGE statement")
     if dialect == "mysql":
         names = ", ".join(q(c) for c in cols + ([stamp] if stamp else []))
         values = ", ".join(q(c) for c in cols) + (", CURRENT_TIMESTAMP" if stamp else "")
@@ -101,9 +105,16 @@ def upsert_statement(
     ins_vals = ", ".join(f"s.{q(c)}" for c in cols) + (", CURRENT_TIMESTAMP" if stamp else "")
     if stamp:
         sets += f", {q(stamp)} = CURRENT_TIMESTAMP"
+    ts, lsn = q("cdc_ts_ms"), q("cdc_lsn")
+    newer = (
+        f" AND (t.{ts} IS NULL OR s.{ts} > t.{ts} OR (s.{ts} = t.{ts} "
+        f"AND (t.{lsn} IS NULL OR s.{lsn} >= t.{lsn})))"
+        if guard
+        else ""
+    )
     return (
         f"MERGE INTO {target} t USING {staging} s ON t.{q(key)} = s.{q(key)} "
-        f"WHEN MATCHED THEN UPDATE SET {sets} "
+        f"WHEN MATCHED{newer} THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({ins_cols}) VALUES ({ins_vals})"
     )
 

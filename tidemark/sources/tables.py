@@ -29,3 +29,12 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType | None = N
             return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def table_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema of the Parquet files already in a layer folder (at any depth).
+
+    Streams should be declared with a schema up front so they can start on an
+    empty folder; this reads it from existing files when none is declared.
+    """
+    return spark.read.option("recursiveFileLookup", "true").parquet(path).schema

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import (
+    dense_ranks,
     time_bucket,
     with_next,
     with_position,
@@ -67,3 +68,12 @@ def test_running_max(spark, width):
     for k, load, v in rows:
         assert got[load] == best.get(k)
         best[k] = v if best.get(k) is None else max(best[k], v)
+
+
+def test_dense_ranks_across_tasks(spark):
+    rng = random.Random(5)
+    values = [(rng.choice([None] + list(range(50))),) for _ in range(400)]
+    df = spark.createDataFrame(values, "v int").repartition(7)
+    got = {r.v: r.rank for r in dense_ranks(df, "v").collect()}
+    distinct = sorted({v for (v,) in values}, key=lambda x: (x is not None, x or 0))
+    assert got == {v: i + 1 for i, v in enumerate(distinct)}

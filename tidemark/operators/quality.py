@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.rows import differing_columns
@@ -31,9 +31,9 @@ def constraint_violations(
     per_row = distinct.select(
         *scope, spec.key, F.explode(F.array_compact(F.array(*checks))).alias("reason")
     )
-    copies = Window.partitionBy(*scope, spec.key)
     dupes = (
-        distinct.select(*scope, spec.key, F.count(F.lit(1)).over(copies).alias("_n"))
+        distinct.groupBy(*scope, spec.key)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select(*scope, spec.key, F.lit("duplicate_key").alias("reason"))
     )

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 _B = "_seq_bucket"
 
 
@@ -162,3 +164,30 @@ def with_running_max(
     before = peaks.select(*keys, _B, F.max("_seq_peak").over(across).alias("_seq_before"))
     joined = _join_back(d, before, keys)
     return joined.select(*df.columns, F.greatest("_seq_in", "_seq_before").alias(name))
+
+
+def dense_ranks(values: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of ``column`` with its 1-based rank in ascending order, NULL first.
+
+    The distinct values are range-sorted across tasks; each task numbers its own
+    values and adds the count of all earlier tasks, taken from one row per task,
+    so no task ever holds all values.  The numbered values are checkpointed to
+    the shared folder, so both uses see the same task split.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    ordered = values.select(column).distinct().orderBy(F.col(column).asc_nulls_first())
+    tagged = ordered.select(
+        column,
+        F.spark_partition_id().alias("_seq_part"),
+        F.monotonically_increasing_id().alias("_seq_id"),
+    ).checkpoint(eager=True)
+    sizes = tagged.groupBy("_seq_part").agg(
+        F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_id").alias("_seq_first")
+    )
+    earlier = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task: small enough for a single ordered window and a broadcast.
+    before = F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_before")
+    offsets = sizes.select("_seq_part", "_seq_first", before)
+    ranked = tagged.join(F.broadcast(offsets), "_seq_part")
+    rank = F.col("_seq_before") + (F.col("_seq_id") - F.col("_seq_first")) + F.lit(1)
+    return ranked.select(column, rank.cast("bigint").alias("rank"))

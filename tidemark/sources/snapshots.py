@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.rows import rows_differ
+from tidemark.operators.sequence import dense_ranks
 from tidemark.operators.state import conform
 from tidemark.spec import TableSpec
 
@@ -51,10 +52,11 @@ def consecutive_diffs(copies: DataFrame, spec: TableSpec, date: str = "export_da
     """
     k = spec.key
     rows = copies.dropDuplicates()
-    # One row per copy date: few enough (one per export) for a single ordered window.
-    dates = rows.select(date).distinct()
-    prev = dates.select(date, F.lag(date).over(Window.orderBy(date)).alias("_prev")).where(
-        F.col("_prev").isNotNull()
+    ranks = dense_ranks(rows.where(F.col(date).isNotNull()), date)
+    prev = (
+        ranks.alias("a")
+        .join(ranks.alias("b"), F.col("b.rank") == F.col("a.rank") - 1)
+        .select(F.col(f"a.{date}").alias(date), F.col(f"b.{date}").alias("_prev"))
     )
     later = rows.join(prev, date, "inner")
     earlier = rows.join(

@@ -3,8 +3,9 @@
 The steps follow the record's life: pick the topic, drop tombstones, parse
 the JSON envelope once, classify what cannot become an event, and flatten the
 before/after images into one decoded row.  Every step is a narrow projection
-or filter; the only shuffle is the final de-duplication of record positions,
-which runs on the narrow decoded rows instead of the wide raw JSON.
+or filter; the only shuffle is the de-duplication of record positions, which
+carries the parsed envelope (without the long schema member every record
+repeats) and the raw value of rejected records only.
 """
 
 from __future__ import annotations
@@ -290,14 +291,17 @@ def image_field_names(raw: DataFrame) -> DataFrame:
         ]
     )
     text = value_text()
-    env = F.when(F.is_valid_utf8(text), F.from_json(text, loose))
-    names = raw.select(
+    env = F.when(F.is_valid_utf8(text), F.from_json(text, loose)).alias("_env")
+    parsed = raw.select(*POSITION, env)
+    payload = F.col("_env.payload")
+    none = F.array().cast("array<string>")
+    names = parsed.select(
         *POSITION,
-        env["payload"]["ts_ms"].alias("ts_ms"),
-        env["payload"].isNotNull().alias("_parsed"),
+        payload["ts_ms"].alias("ts_ms"),
+        payload.isNotNull().alias("_parsed"),
         F.array_union(
-            F.coalesce(F.map_keys(env["payload"]["before"]), F.array().cast("array<string>")),
-            F.coalesce(F.map_keys(env["payload"]["after"]), F.array().cast("array<string>")),
+            F.coalesce(F.map_keys(payload["before"]), none),
+            F.coalesce(F.map_keys(payload["after"]), none),
         ).alias("fields"),
     )
     return distinct_records(names).where(F.col("_parsed")).drop("_parsed")

@@ -34,7 +34,7 @@ from tidemark.plans.sqltext import (
     wire_decimal_valid,
 )
 from tidemark.plans.sqltext import topic_events as sql_topic_events
-from tidemark.session import new_work_dir
+from tidemark.session import ensure_checkpoint_dir, new_work_dir
 from tidemark.sources.tables import read_table
 from tidemark.spec import EMP, EMP_INCLUDE, EMP_TOPIC
 
@@ -184,7 +184,12 @@ def unknown_row_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_tombstone_check(spark: SparkSession, root: str) -> DataFrame:
-    """Deletes without their tombstone and tombstones without a delete."""
+    """Deletes without their tombstone and tombstones without a delete.
+
+    The records are parsed once into a narrow table (position, key, tombstone
+    and delete flags) that is checkpointed to the shared folder, because the
+    neighbour scans read it several times.
+    """
     topic = envelope.spread(envelope.select_topic(records(spark, root), EMP_TOPIC))
     parsed = envelope.parse_envelope(topic, EMP)
     narrow = parsed.select(
@@ -194,7 +199,9 @@ def delete_tombstone_check(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").isNull().alias("is_tombstone"),
         F.col("payload.op").eqNullSafe(F.lit("d")).alias("is_delete"),
     )
-    return audit.delete_tombstone_pairs(envelope.distinct_records(narrow, ("partition", "offset")))
+    ensure_checkpoint_dir(spark)
+    positions = envelope.distinct_records(narrow, ("partition", "offset")).checkpoint(eager=True)
+    return audit.delete_tombstone_pairs(positions)
 
 
 def offset_gap_check(spark: SparkSession, root: str) -> DataFrame:

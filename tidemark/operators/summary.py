@@ -34,8 +34,8 @@ def summarize(live: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataF
 
 
 def utc_day(ts_ms_column: str = "cdc_ts_ms"):
-    """UTC calendar date of an epoch-millisecond column."""
-    return F.to_date(F.timestamp_millis(F.col(ts_ms_column)))
+    """UTC calendar date of an epoch-millisecond column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(ts_ms_column) / F.lit(86_400_000)).cast("int"))
 
 
 def daily_summary(

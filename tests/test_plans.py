@@ -26,3 +26,8 @@ def test_scan_reads_only_needed_columns(spark):
     spark.catalog.clearCache()
     df = history.soft_delete_flag(spark, data_dir("sf0.001"))
     assert "ReadSchema: struct<bronze_id:bigint,cdc_op:string>" in _plan(df)
+
+
+def test_latest_in_batch_limits_rows_before_the_shuffle(spark):
+    df = history.latest_in_batch(spark, data_dir("sf0.001"))
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()

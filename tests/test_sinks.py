@@ -76,3 +76,17 @@ def test_guarded_merge_statement_compares_change_order():
     assert 'WHEN MATCHED AND (t."cdc_ts_ms" IS NULL OR s."cdc_ts_ms" > t."cdc_ts_ms"' in merge
     with pytest.raises(ValueError):
         upsert_statement("s", "st", "emp_id", cols, dialect="mysql", guard=True)
+
+
+def test_racing_publishers_cannot_both_win(spark, folder):
+    from tidemark.sinks.parquet import _publish, _path, batch_name
+
+    target = _path(spark, folder, batch_name("q", 0))
+    staged = []
+    for i in range(2):
+        path = f"{folder}/_staging/racer-{i}"
+        spark.range(5).write.parquet(path)
+        staged.append(path)
+    assert _publish(spark, staged[0], target)
+    assert not _publish(spark, staged[1], target)
+    assert read_log(spark, folder).count() == 5

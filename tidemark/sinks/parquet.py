@@ -26,6 +26,28 @@ def _path(spark: SparkSession, *parts: str):
     return jvm.org.apache.hadoop.fs.Path("/".join(p.rstrip("/") for p in parts))
 
 
+def _publish(spark: SparkSession, staged: str, target) -> bool:
+    """Rename a staged directory to ``target``, atomically refusing when ``target`` exists.
+
+    A plain file-system rename onto an existing directory moves the source into
+    it on some file systems; the file-context rename with no overwrite fails
+    instead, so of two writers racing for one name exactly one wins.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(staged)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+    try:
+        context.rename(src, target, options)
+        return True
+    except Exception as error:
+        if "FileAlreadyExistsException" in str(error):
+            return False
+        raise
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -52,11 +74,7 @@ def publish_batch(
     staged = f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.write.option("compression", compression).parquet(staged)
     fs.mkdirs(root)
-    if not fs.rename(_path(spark, staged), target):
-        if fs.exists(target):
-            return False
-        raise OSError(f"could not publish {staged} as {target}")
-    return True
+    return _publish(spark, staged, target)
 
 
 def publish_batches(df: DataFrame, folder: str, query_id: str, batch_column: str) -> list[int]:
@@ -80,7 +98,7 @@ def publish_batches(df: DataFrame, folder: str, query_id: str, batch_column: str
         target = _path(spark, folder, batch_name(query_id, batch_id))
         if fs.exists(target):
             continue
-        if fs.rename(status.getPath(), target):
+        if _publish(spark, status.getPath().toString(), target):
             published.append(batch_id)
     return sorted(published)
 
@@ -130,12 +148,10 @@ def replace_table(df: DataFrame, folder: str) -> str:
     df.write.parquet(staged)
     fs.mkdirs(root)
     while True:
-        version = (max(_versions(spark, folder)) + 1) if _versions(spark, folder) else 1
-        target = _path(spark, folder, f"v-{version:08d}")
-        if fs.rename(_path(spark, staged), target):
+        versions = _versions(spark, folder)
+        target = _path(spark, folder, f"v-{(versions[-1] + 1) if versions else 1:08d}")
+        if _publish(spark, staged, target):
             return target.toString()
-        if not fs.exists(target):
-            raise OSError(f"could not publish {staged} as {target}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import (
     time_bucket,
-    with_next,
-    with_position,
+    with_neighbours,
     with_previous,
     with_running_max,
 )
@@ -57,8 +56,9 @@ def history_intervals(
     """
     order = _order(tiebreak)
     bucket = time_bucket("cdc_ts_ms", bucket_ms)
-    numbered = with_position(changes, [spec.key], order, bucket, name="version")
-    linked = with_next(numbered, [spec.key], order, ["cdc_ts_ms"], bucket)
+    linked = with_neighbours(
+        changes, [spec.key], order, bucket, following=["cdc_ts_ms"], position="version"
+    )
     return linked.select(
         spec.key,
         "version",
@@ -138,8 +138,9 @@ def revived_keys(
     """Keys deleted and later inserted again: deletes, revivals and the last operation."""
     order = _order(tiebreak)
     bucket = time_bucket("cdc_ts_ms", bucket_ms)
-    linked = with_previous(changes, [spec.key], order, ["cdc_op"], bucket)
-    linked = with_next(linked, [spec.key], order, ["cdc_ts_ms"], bucket, prefix="next_")
+    linked = with_neighbours(
+        changes, [spec.key], order, bucket, previous=["cdc_op"], following=["cdc_ts_ms"]
+    )
     per_key = linked.groupBy(spec.key).agg(
         F.count_if(is_delete(F.col("cdc_op"))).alias("deletes"),
         F.count_if((F.col("cdc_op") == "c") & is_delete(F.col("prev_cdc_op"))).alias("revivals"),

@@ -58,49 +58,98 @@ def _bucket_order(descending: bool) -> Column:
     return F.col(_B).desc_nulls_last() if descending else F.col(_B).asc_nulls_first()
 
 
-def with_previous(
+def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    carry: Sequence[str],
     bucket: Column,
-    prefix: str = "prev_",
-    descending: bool = False,
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
+    position: str | None = None,
+    prev_prefix: str = "prev_",
+    next_prefix: str = "next_",
 ) -> DataFrame:
-    """Add ``prefix + c`` for each carried column from the previous row of the same key.
-
-    Also adds ``prefix + "exists"``, false for the first row of a key.  With
-    ``descending=True`` the order is reversed, which yields the next row instead.
+    """Previous-row values, next-row values and positions within each key, in one scan.
+
+    Adds ``prev_prefix + c`` for each column of ``previous`` and
+    ``next_prefix + c`` for each column of ``following``, taken from the
+    neighbouring rows of the same key, plus ``prev_prefix + "exists"`` and
+    ``next_prefix + "exists"``; with ``position`` also the 1-based position of
+    each row within its key.  One window ranks the rows of each bucket; one
+    summary row per bucket (its size, first and last row) carries values
+    across bucket borders.
     """
-    keys, order, carry = list(keys), list(order), list(carry)
-    within = Window.partitionBy(*keys, _B).orderBy(*_order(order, descending))
-    d = df.withColumn(_B, bucket)
-    d = d.select(
+    keys, order, previous, following = list(keys), list(order), list(previous), list(following)
+    within = Window.partitionBy(*keys, _B).orderBy(*_order(order, False))
+    whole_bucket = Window.partitionBy(*keys, _B)
+    d = df.withColumn(_B, bucket).select(
         "*",
         F.row_number().over(within).alias("_seq_pos"),
-        F.lead(F.lit(1)).over(within).isNull().alias("_seq_last"),
-        *[F.lag(F.col(c)).over(within).alias(prefix + c) for c in carry],
+        F.count(F.lit(1)).over(whole_bucket).alias("_seq_n"),
+        *[F.lag(F.col(c)).over(within).alias(prev_prefix + c) for c in previous],
+        *[F.lead(F.col(c)).over(within).alias(next_prefix + c) for c in following],
+    )
+    first, last = F.col("_seq_pos") == 1, F.col("_seq_pos") == F.col("_seq_n")
+    head = F.struct(*[F.col(c) for c in following]) if following else F.lit(None)
+    tail = F.struct(*[F.col(c) for c in previous]) if previous else F.lit(None)
+    edges = (
+        d.where(first | last)
+        .groupBy(*keys, _B)
+        .agg(
+            F.max("_seq_n").alias("_seq_size"),
+            F.first(F.when(first, head), ignorenulls=True).alias("_seq_head"),
+            F.first(F.when(last, tail), ignorenulls=True).alias("_seq_tail"),
+        )
     )
-    across = Window.partitionBy(*keys).orderBy(_bucket_order(descending))
-    tails = d.where(F.col("_seq_last")).select(
+    across = Window.partitionBy(*keys).orderBy(_bucket_order(False))
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    summary = edges.select(
         *keys,
         _B,
-        F.lag(F.lit(True)).over(across).alias("_seq_had"),
-        *[F.lag(F.col(c)).over(across).alias("_seq_t_" + c) for c in carry],
+        F.coalesce(F.sum("_seq_size").over(earlier), F.lit(0)).alias("_seq_before"),
+        F.lag("_seq_tail").over(across).alias("_seq_prev_tail"),
+        F.lead("_seq_head").over(across).alias("_seq_next_head"),
+        F.lag(F.lit(True)).over(across).alias("_seq_had_prev"),
+        F.lead(F.lit(True)).over(across).alias("_seq_had_next"),
     )
-    joined = _join_back(d, tails, keys)
-    head = F.col("_seq_pos") == 1
-    out = joined.select(
-        *[c for c in df.columns],
+    joined = _join_back(d, summary, keys)
+    out = [
+        *df.columns,
         *[
-            F.when(head, F.col("_seq_t_" + c)).otherwise(F.col(prefix + c)).alias(prefix + c)
-            for c in carry
+            F.when(first, F.col("_seq_prev_tail")[c])
+            .otherwise(F.col(prev_prefix + c))
+            .alias(prev_prefix + c)
+            for c in previous
         ],
-        F.when(head, F.coalesce(F.col("_seq_had"), F.lit(False)))
-        .otherwise(F.lit(True))
-        .alias(prefix + "exists"),
-    )
-    return out
+        *[
+            F.when(last, F.col("_seq_next_head")[c])
+            .otherwise(F.col(next_prefix + c))
+            .alias(next_prefix + c)
+            for c in following
+        ],
+    ]
+    if previous:
+        had = F.when(first, F.coalesce(F.col("_seq_had_prev"), F.lit(False))).otherwise(F.lit(True))
+        out.append(had.alias(prev_prefix + "exists"))
+    if following:
+        had = F.when(last, F.coalesce(F.col("_seq_had_next"), F.lit(False))).otherwise(F.lit(True))
+        out.append(had.alias(next_prefix + "exists"))
+    if position:
+        out.append((F.col("_seq_before") + F.col("_seq_pos")).cast("int").alias(position))
+    return joined.select(*out)
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    bucket: Column,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each carried column from the previous row of the same key,
+    and ``prefix + "exists"`` (false for the first row of a key)."""
+    return with_neighbours(df, keys, order, bucket, previous=carry, prev_prefix=prefix)
 
 
 def with_next(
@@ -112,7 +161,7 @@ def with_next(
     prefix: str = "next_",
 ) -> DataFrame:
     """Add ``prefix + c`` from the next row of the same key, and ``prefix + "exists"``."""
-    return with_previous(df, keys, order, carry, bucket, prefix=prefix, descending=True)
+    return with_neighbours(df, keys, order, bucket, following=carry, next_prefix=prefix)
 
 
 def with_position(
@@ -123,22 +172,7 @@ def with_position(
     name: str = "position",
 ) -> DataFrame:
     """Add the 1-based position of each row within its key, in order."""
-    keys, order = list(keys), list(order)
-    within = Window.partitionBy(*keys, _B).orderBy(*_order(order, False))
-    d = df.withColumn(_B, bucket).withColumn("_seq_pos", F.row_number().over(within))
-    counts = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_seq_n"))
-    across = (
-        Window.partitionBy(*keys)
-        .orderBy(_bucket_order(False))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        *keys, _B, F.coalesce(F.sum("_seq_n").over(across), F.lit(0)).alias("_seq_before")
-    )
-    joined = _join_back(d, offsets, keys)
-    return joined.select(
-        *df.columns, (F.col("_seq_before") + F.col("_seq_pos")).cast("int").alias(name)
-    )
+    return with_neighbours(df, keys, order, bucket, position=name)
 
 
 def with_running_max(

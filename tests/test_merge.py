@@ -5,14 +5,22 @@ import random
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from tidemark.operators.state import LOG_ORDER, latest_per_key, merge_all, merge_batch, to_state
+from tidemark.operators.state import (
+    LOG_ORDER,
+    conform,
+    latest_per_key,
+    mark_deletes,
+    merge_all,
+    merge_batch,
+    tracked_state_schema,
+)
 from tidemark.plans.history import event_log
 from tidemark.plans.state import state_dump
 from tidemark.spec import EMP
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted(tuple(r) for r in df.select(*EMP.state_schema.names).collect())
 
 
 def test_guarded_merge_ignores_batching_and_order(spark):
@@ -26,7 +34,9 @@ def test_guarded_merge_ignores_batching_and_order(spark):
     # Shuffled groups of load batches, the first group applied a second time at the end.
     for group in groups + groups[:1]:
         batch = log.where(F.col("ingested_at").isin(group))
-        latest = to_state(latest_per_key(batch, [EMP.key], LOG_ORDER), EMP)
+        latest = conform(
+            mark_deletes(latest_per_key(batch, [EMP.key], LOG_ORDER)), tracked_state_schema(EMP)
+        )
         current = merge_batch(current, latest, EMP, guard=True).cache()
     assert _rows(current) == _rows(whole)
     spark.catalog.clearCache()
@@ -40,7 +50,10 @@ def test_last_arrival_merge_equals_batches_applied_in_load_order(spark):
     current = dump
     for chunk in [times[i : i + 40] for i in range(0, len(times), 40)]:
         batch = log.where(F.col("ingested_at").isin(chunk))
-        latest = to_state(latest_per_key(batch, [EMP.key], ["ingested_at", *LOG_ORDER]), EMP)
+        latest = conform(
+            mark_deletes(latest_per_key(batch, [EMP.key], ["ingested_at", *LOG_ORDER])),
+            tracked_state_schema(EMP),
+        )
         current = merge_batch(current, latest, EMP, guard=False).cache()
     assert _rows(current) == _rows(whole)
     spark.catalog.clearCache()

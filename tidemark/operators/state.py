@@ -142,24 +142,36 @@ def merge_all(
     return out
 
 
+def tracked_state_schema(spec: TableSpec, order: Sequence[str] = LOG_ORDER) -> T.StructType:
+    """The state layout plus the order columns it lacks (the event id), which a guarded
+    merge needs to break exact ties the same way whatever the batching."""
+    extra = [
+        T.StructField(c, T.LongType()) for c in order if c not in spec.state_schema.names
+    ]
+    return T.StructType(spec.state_schema.fields + extra)
+
+
 def merge_batch(
     state: DataFrame,
     batch: DataFrame,
     spec: TableSpec,
     guard: bool,
-    order: Sequence[str] = ("cdc_ts_ms", "cdc_lsn"),
+    order: Sequence[str] = LOG_ORDER,
 ) -> DataFrame:
     """Merge one deduplicated batch (state layout, one row per key) into state.
 
     Keys only in state stay as they are; keys only in the batch are inserted.
     For keys in both, the batch row wins unless ``guard`` is on and it is older
-    than the state row by ``order`` (NULL lowest); on a tie the batch row wins.
-    Merging the same batch twice changes nothing.
+    than the state row by ``order`` (NULL lowest); on a full tie the batch row
+    wins.  The result keeps the order columns, so that merging batches in any
+    grouping and order ends in the same state, and merging one twice changes
+    nothing.
     """
-    old = conform(state, spec.state_schema).withColumn("_origin", F.lit(0))
-    new = conform(batch, spec.state_schema).withColumn("_origin", F.lit(1))
+    layout = tracked_state_schema(spec, order)
+    old = conform(state, layout).withColumn("_origin", F.lit(0))
+    new = conform(batch, layout).withColumn("_origin", F.lit(1))
     rank = (list(order) + ["_origin"]) if guard else ["_origin"]
-    return conform(latest_per_key(old.unionByName(new), [spec.key], rank), spec.state_schema)
+    return conform(latest_per_key(old.unionByName(new), [spec.key], rank), layout)
 
 
 def compare_states(

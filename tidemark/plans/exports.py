@@ -21,6 +21,7 @@ SNAPSHOT_LSN = 0
 
 
 def exports(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly full exports of the source table, all dates."""
     return read_table(spark, root, "emp_exports")
 
 

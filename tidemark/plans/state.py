@@ -20,6 +20,7 @@ SYNC_CLOCK = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def state_dump(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse state table as dumped, the key in its row type."""
     dump = read_table(spark, root, "silver_state")
     return dump.withColumn(EMP.key, F.col(EMP.key).cast(EMP.type_of(EMP.key)))
 

@@ -44,6 +44,7 @@ TOPIC_ORDER = ("cdc_ts_ms", "cdc_lsn", "offset", "partition")
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
+    """The landed capture-topic records, every topic, as the message bus delivered them."""
     return read_table(spark, root, "change_messages")
 
 

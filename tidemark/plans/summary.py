@@ -32,6 +32,17 @@ def daily_department_summary(spark: SparkSession, root: str) -> DataFrame:
     return sm.daily_summary(log, EMP, bounds["lo"], bounds["hi"])
 
 
+def department_freshness(spark: SparkSession, root: str, ts_ms: int = AS_OF_MS) -> DataFrame:
+    """Per department at ``ts_ms``: live employees and how long ago the newest and oldest of
+    their last changes were captured, to spot departments whose data went stale."""
+    live = st.live_rows(st.state_as_of(event_log(spark, root), EMP, ts_ms))
+    return live.groupBy(EMP.group_by).agg(
+        F.count(F.lit(1)).alias("headcount"),
+        (F.lit(ts_ms) - F.max("cdc_ts_ms")).alias("newest_age_ms"),
+        (F.lit(ts_ms) - F.min("cdc_ts_ms")).alias("oldest_age_ms"),
+    )
+
+
 def department_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Department names of live employees that differ only in case or surrounding spaces."""
     return sm.department_name_collisions(st.live_rows(st.current_state(event_log(spark, root), EMP)), EMP)
@@ -68,3 +79,8 @@ names AS (
 )
 SELECT folded, dept_name, headcount FROM names
 QUALIFY count(*) OVER (PARTITION BY folded) >= 2"""
+
+DEPARTMENT_FRESHNESS_SQL = f"""
+SELECT dept_name, count(*) AS headcount, {AS_OF_MS} - max(cdc_ts_ms) AS newest_age_ms,
+       {AS_OF_MS} - min(cdc_ts_ms) AS oldest_age_ms
+FROM ({state_of(where=f'cdc_ts_ms <= {AS_OF_MS}')}) WHERE NOT is_deleted GROUP BY dept_name"""

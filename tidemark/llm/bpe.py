@@ -33,7 +33,7 @@ from tidemark.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 
 # Unicode white space. Python's str.split() also splits at the four separators U+001C to U+001F.
-NO_SPACE = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
+NO_SPACE = regex.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
 # Chunks of text with known tokens that a worker keeps; beyond that it starts afresh.

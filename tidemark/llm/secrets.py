@@ -113,7 +113,8 @@ def findings(docs: DataFrame, ledger: str) -> DataFrame:
     """``doc_id``, ``text_key`` and the ledger's findings for every document, after an update."""
     update_ledger(docs, ledger)
     known = docs.sparkSession.read.schema(LEDGER).parquet(ledger).filter(F.col("rules") == RULES_VERSION)
-    known = known.drop("rules").dropDuplicates(["blob"])
+    # Stored on its own, so that a blob with very many copies can be split in the join.
+    known = stored(known.drop("rules").dropDuplicates(["blob"]), "findings")
     text = F.col("text")
     rows = docs.select("doc_id", text_key(text).alias("text_key"), blob_id(text).alias("blob"))
     return rows.join(known, "blob").drop("blob")

@@ -32,7 +32,7 @@ MIN_SHARE = 0.1
 MARKUP = re.compile(
     r"""<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|[^<>]*)>"""
 )
-RAW = {t: re.compile(rf"</{t}\b", re.I) for t in ("script", "style", "noscript", "template", "textarea", "svg", "iframe", "title")}
+RAW = {t: re.compile(rf"</{t}\b[^>]*>?", re.I) for t in ("script", "style", "noscript", "template", "textarea", "svg", "iframe", "title")}
 
 # Elements that stand in a line of text; all others end the block before them.
 INLINE = frozenset(
@@ -129,7 +129,7 @@ def parse(html: str | None) -> Page:
         tag = m[2].lower()
         if not m[1] and tag in RAW and not m[3].endswith("/"):
             end = RAW[tag].search(html, at)
-            at = end.start() if end else len(html)
+            at = end.end() if end else len(html)
             continue
         named = tag in INLINE and m[3] and not m[1] and junk(tag, m[3], True)
         if tag in INLINE and not named and not (m[1] and nodes[stack[-1]].tag == tag):

@@ -49,8 +49,8 @@ def word_ids(text: str | None) -> np.ndarray:
 
 
 def discounts(of_counts: dict[int, int]) -> np.ndarray:
-    """Factor for each count from 0 to ``DISCOUNTED``: Good-Turing's expected count over the count."""
-    out = np.ones(DISCOUNTED + 1)
+    """Factor for each count: Good-Turing's expected count over the count; the last is for all higher ones."""
+    out = np.ones(DISCOUNTED + 2)
     for r in range(1, DISCOUNTED + 1):
         now, above = of_counts.get(r, 0), of_counts.get(r + 1, 0)
         if now and above:
@@ -59,7 +59,7 @@ def discounts(of_counts: dict[int, int]) -> np.ndarray:
 
 
 def _factor(d: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.where(counts <= DISCOUNTED, d[np.minimum(counts, DISCOUNTED)], 1.0)
+    return d[np.minimum(counts, DISCOUNTED + 1)]
 
 
 @dataclass
@@ -164,7 +164,7 @@ def _normalise(model: Model, seen: np.ndarray, d: np.ndarray) -> None:
     # A context whose words are all kept at full count still leaves room for one more token.
     most = total / (total + 1)
     shrink = np.where(used > most, most / np.maximum(used, 1e-300), 1.0)
-    used *= shrink
+    used = used * shrink
     lower = model.word_probability(model.counts)[second]
     left = 1 - np.bincount(first, lower, size)
     model.pair_log = np.log10(p * shrink[first])
@@ -208,10 +208,7 @@ def score(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
     rows = docs.select(*own, scored("text").alias("s")).select(*own, "s.*")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
     n = F.coalesce("n", F.lit(0))
-    factor = F.lit(1.0)
-    for r in range(1, DISCOUNTED + 1):
-        factor = F.when(n == r, float(model.word_discounts[r])).otherwise(factor)
-    factor = F.when(n > DISCOUNTED, 1.0).otherwise(factor)
+    factor = F.get(F.array(*map(F.lit, model.word_discounts.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int"))
     probability = F.when(n > 0, factor * n / max(1, model.tokens)).otherwise(model.unknown)
     rare = (
         rows.select("row", F.explode("rare").alias("key"))

@@ -45,6 +45,12 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     placed = F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
     df = df.withColumn("_sorted", F.when(repeats, placed))
     df = df.withColumn("_starts", F.sort_array(_repeated("_sorted")))
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
+    # The row number is always positive. It keeps the optimizer from copying all the steps above
+    # into a filter on this column, once for every place that mentions them.
+    failed = failed & (F.monotonically_increasing_id() >= 0)
     return df.select(
         *docs.columns,
         "n_words",
@@ -52,11 +58,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.length(body) - F.length(F.regexp_replace(body, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_covered("_starts"), F.lit(0)).cast("long").alias("n_repeat_words"),
-    ).withColumn(
-        "base_failed",
-        (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-    )
+    ).withColumn("base_failed", failed)
 
 
 def _repeated(windows: str) -> Column:

@@ -104,6 +104,7 @@ def update_ledger(docs: DataFrame, ledger: str) -> None:
     texts = docs.select(blob_id(F.col("text")).alias("_blob"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     same = (texts["_blob"] == unseen["blob"]) & texts["doc_id"].eqNullSafe(unseen["holder"])
     found = texts.join(unseen, same, "left_semi").select("_blob", _scan("text").alias("found"))
+    found = found.dropDuplicates(["_blob"])  # of repeated rows
     found.select(F.col("_blob").alias("blob"), F.lit(RULES_VERSION).alias("rules"), "found.*").write.mode(
         "append"
     ).parquet(ledger)

@@ -31,6 +31,8 @@ SHINGLE = 4
 MAX_BITS = 4
 SEED = 42
 
+SIGN = np.uint64(1 << 63)
+
 # Lowest bit and width of each chunk of a fingerprint.
 CHUNKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 
@@ -94,8 +96,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for head, pair, fp in _whole_nodes(batches):
-            a, b = join_trie(np.stack([head, pair]), fp.view(np.uint64), max_bits)
-            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+            # Spark sorts negative numbers first; with the sign turned the order is that of the bits.
+            a, b = join_trie(np.stack([head, pair]), fp.view(np.uint64) ^ SIGN, max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array((x ^ SIGN).view(np.int64)) for x in (a, b)], ["a", "b"])
 
     return work.mapInArrow(walk, "a long, b long")
 

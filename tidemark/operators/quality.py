@@ -41,9 +41,11 @@ def constraint_violations(
 
 
 def split_valid(rows: DataFrame, violations: DataFrame, spec: TableSpec, scope=()) -> DataFrame:
-    """Rows without any violation (an anti join on scope and key)."""
+    """Rows without any violation; a NULL key or scope matches its own violations."""
     keys = [*scope, spec.key]
-    return rows.dropDuplicates().join(violations.select(*keys).distinct(), keys, "left_anti")
+    rows, bad = rows.dropDuplicates(), violations.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = [rows[k].eqNullSafe(bad[f"_{k}"]) for k in keys]
+    return rows.join(bad, same, "left_anti")
 
 
 def cut_to_widths(df: DataFrame, widths: dict) -> DataFrame:

@@ -43,17 +43,19 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if root.startswith("file:"):
-        root = root[len("file:") :]
     return root
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` on the file system it names (the cluster's default one without a scheme)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under :func:`work_root` for one run of ``name``."""
-    path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return make_folder(spark, os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -33,7 +33,7 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType | None = N
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
-        if not os.path.exists(path) and "://" not in path:
+        if not is_folder(spark, path):
             return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.parquet(path)

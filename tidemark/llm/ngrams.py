@@ -4,12 +4,14 @@ Counts of words and of word pairs are tables spread over the cluster. Good-Turin
 some probability from seen pairs; each context gives what it has left to the words not seen after
 it, in proportion to their own probability, so every distribution adds up to exactly one.
 
-Scoring looks at each token once. Most tokens are common words: those with at least a share of
-``LEAST_SHARE`` of all tokens can number no more than its inverse, so their table, and that of the
-pairs with such a share, has a fixed greatest size and goes to every task. All rarer words are
-looked up by a join with the full table. A pair is never more frequent than its words, so pairs
-with a rare word need not be counted; together with other rare pairs they back off. In a corpus of
-fewer tokens than the inverse share, every pair is kept.
+All words are counted and scored by their own count. Pairs are counted between the words of a
+vocabulary, the most common ``VOCABULARY`` words, however rare the pair is; a word outside it backs
+off. So the driver and each task hold a few numbers for each word of the vocabulary, and the table
+of pairs grows with the corpus.
+
+A text's score is the sum of its words' back-off scores and, for each seen pair, the pair's gain
+over that. The most common pairs' gains go to every task. All other pairs and words that a text
+holds are looked up by one join with the full tables.
 
 A NULL or empty text consists of the end token. Without training documents every word is unknown.
 """
@@ -17,7 +19,7 @@ A NULL or empty text consists of the end token. Without training documents every
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -31,21 +33,30 @@ from tidemark.llm.common import stored
 from tidemark.llm.language import held_out
 from tidemark.sources.tables import read_table
 
-LEAST_SHARE = 1 / 2_000_000
+VOCABULARY = 1_000_000
+
+# So many pairs at most are sent to every task. It decides where a pair is looked up, not its score.
+SENT_PAIRS = 2_000_000
 
 # Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
 
-_hash = xxhash.xxh3_64_intdigest
+
+def _hash(word: bytes) -> int:
+    """63 bits, so that an id is never negative."""
+    return xxhash.xxh3_64_intdigest(word) >> 1
+
+
 # No word holds a space, so this stands for the end of a text.
-END = np.array([_hash(b" ")], np.uint64).view(np.int64)
+END = np.array([_hash(b" ")])
 
 
 def word_ids(text: str | None) -> np.ndarray:
     """Hashes of the words in lower case (A to Z only), and the end token."""
     words = (text or "").encode().lower().split()
     words.append(b" ")
-    return np.fromiter(map(_hash, words), np.uint64, len(words)).view(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return (hashes >> np.uint64(1)).view(np.int64)
 
 
 def discounts(of_counts: dict[int, int]) -> np.ndarray:
@@ -68,14 +79,14 @@ class Model:
     types: int
     word_discounts: np.ndarray
     unknown: float  # probability of a word that training lacks
-    words: np.ndarray  # common words, sorted
+    words: np.ndarray  # the vocabulary, sorted
     counts: np.ndarray
+    pair_discounts: np.ndarray
+    # By context; the last stands for the start of a text.
+    share_log: np.ndarray  # log10 of what one discounted count of a pair is worth
+    backoff_log: np.ndarray
     pairs: np.ndarray  # places of both words in one integer, sorted
-    pair_log: np.ndarray  # log10 P(second | first)
-    backoff_log: np.ndarray  # by context; the last stands for the start of a text
-
-    def places(self, ids: np.ndarray) -> np.ndarray:
-        return find(self.words, ids)
+    gains: np.ndarray
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         known = _factor(self.word_discounts, counts) * counts / max(1, self.tokens)
@@ -84,6 +95,12 @@ class Model:
     def base_log(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
+    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """log10 of a seen pair's probability over what backing off would give."""
+        first, second = pairs >> 32, pairs & 0xFFFFFFFF
+        seen = np.log10(_factor(self.pair_discounts, n) * n) + self.share_log[first]
+        return seen - self.backoff_log[first] - np.log10(self.word_probability(self.counts[second]))
+
 
 def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Places of ``keys`` in the sorted ``table``, -1 for those it lacks."""
@@ -94,7 +111,7 @@ def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(places: np.ndarray, start: int) -> np.ndarray:
-    """Each token with the one before it, -1 where either is rare; ``start`` precedes the first."""
+    """Each token with the one before it, -1 where the vocabulary lacks either; ``start`` precedes the first."""
     before = np.concatenate(([start], places[:-1]))
     return np.where((before >= 0) & (places >= 0), before << 32 | places, -1)
 
@@ -124,12 +141,23 @@ def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return key[order], n[order]
 
 
+def least_count(table: DataFrame, most: int) -> int:
+    """A count that at most ``most`` rows of ``table`` reach."""
+    steps = sorted({1, *(m << k for k in range(61) for m in (2, 3))})
+    sizes = table.agg(*(F.count_if(F.col("n") >= s) for s in steps)).first()
+    return next(s for s, size in zip(steps, sizes) if size <= most)
+
+
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all ``docs`` (``text``) and the full table of words (``key``, ``n``)."""
+    """The model of all ``docs`` (``text``), and the table of what it does not hold itself.
+
+    The table has a ``key`` for each rarer word (the complement of its id) with its count ``n``,
+    and one for each rarer pair with its ``gain`` in single precision.
+    """
     texts = docs.select("text")
     table = stored(_counted(texts, word_ids), "word-counts")
     tokens, types = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1, int(np.ceil(tokens * LEAST_SHARE)))
+    least = least_count(table, VOCABULARY)
     words, counts = _sorted(table.filter(F.col("n") >= least))
     of_words = _of_counts(table)
     d = discounts(of_words)
@@ -139,36 +167,59 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     if tokens and unknown < 0.5 / tokens:
         unknown = 0.5 / (tokens + 0.5)
         d = d * (1 - unknown) / (1 - lost / tokens)
-    model = Model(tokens, types, d, unknown, words, counts, *[np.empty(0)] * 3)
+    model = Model(tokens, types, d, unknown, words, counts, *[np.empty(0)] * 5)
 
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
 
     def pairs_of(text: str | None) -> np.ndarray:
-        return pair_keys(find(shared.value, word_ids(text)), len(shared.value))
+        return pair_keys(find(vocabulary.value, word_ids(text)), len(vocabulary.value))
 
-    pairs = stored(_counted(texts, pairs_of).filter(F.col("n") >= least), "pair-counts")
-    model.pairs, seen = _sorted(pairs)
-    _normalise(model, seen, discounts(_of_counts(pairs)))
-    return model, table
+    pairs = stored(_counted(texts, pairs_of), "pair-counts")
+    _normalise(model, pairs)
+    weights = docs.sparkSession.sparkContext.broadcast(model)
 
-
-def _normalise(model: Model, seen: np.ndarray, d: np.ndarray) -> None:
-    """Probabilities of the seen pairs and the back-off weight of every context."""
-    first, second = model.pairs >> 32, model.pairs & 0xFFFFFFFF
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n = (c.to_numpy() for c in batch.columns)
+            gain = weights.value.gain(key, n).astype("float32")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain)], ["key", "gain"])
+
+    sent = least_count(pairs, SENT_PAIRS)
+    rest = pairs.filter(F.col("n") < sent).mapInArrow(gains, "key long, gain float")
+    rarer = table.filter(F.col("n") < least).select(F.bitwise_not("key").alias("key"), "n", F.lit(0).cast("float").alias("gain"))
+    lookup = rarer.union(rest.select("key", F.lit(0).cast("long"), "gain"))
+    keys, n = _sorted(pairs.filter(F.col("n") >= sent))
+    return replace(model, pairs=keys, gains=model.gain(keys, n)), lookup
+
+
+def _normalise(model: Model, pairs: DataFrame) -> None:
+    """Set the discounts of pairs and the weights of every context."""
+    d = model.pair_discounts = discounts(_of_counts(pairs))
+    size = len(model.words) + 1
+    own = pairs.sparkSession.sparkContext.broadcast(model.word_probability(model.counts))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, lower = np.zeros(size), np.zeros(size)
+        for batch in batches:
+            key, n = (c.to_numpy() for c in batch.columns)
+            np.add.at(seen, key >> 32, _factor(d, n) * n)
+            np.add.at(lower, key >> 32, own.value[key & 0xFFFFFFFF])
+        used = np.flatnonzero(seen)
+        for at in range(0, len(used), 100_000):
+            part = used[at : at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, seen[part], lower[part])], ["first", "seen", "lower"])
+
+    sums = pairs.mapInArrow(add, "first long, seen double, lower double").groupBy("first")
+    rows = sums.agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow()
+    seen, lower = np.zeros(size), np.zeros(size)
+    seen[rows["first"].to_numpy()], lower[rows["first"].to_numpy()] = rows["seen"].to_numpy(), rows["lower"].to_numpy()
     # Every text has one end, so as many texts start.
     ends = model.counts[find(model.words, END)] if len(model.words) else np.ones(1)
     total = np.concatenate((model.counts, ends)).astype(float)
-    p = _factor(d, seen) * seen / total[first]
-    size = len(total)
-    used = np.bincount(first, p, size)
     # A context whose words are all kept at full count still leaves room for one more token.
-    most = total / (total + 1)
-    shrink = np.where(used > most, most / np.maximum(used, 1e-300), 1.0)
-    used = used * shrink
-    lower = model.word_probability(model.counts)[second]
-    left = 1 - np.bincount(first, lower, size)
-    model.pair_log = np.log10(p * shrink[first])
-    model.backoff_log = np.log10((1 - used) / np.maximum(left, 1e-12))
+    share = np.minimum(1 / total, 1 / (total + 1) * total / np.maximum(seen, 1e-300))
+    model.share_log = np.log10(share)
+    model.backoff_log = np.log10((1 - seen * share) / np.maximum(1 - lower, 1e-12))
 
 
 SCORED = (
@@ -177,26 +228,25 @@ SCORED = (
     .add("n_known", T.LongType())
     .add("base_score", T.DoubleType())
     .add("score", T.DoubleType())
-    .add("rare", T.ArrayType(T.LongType()))
+    .add("open", T.ArrayType(T.LongType()))
 )
 
 
 def evaluate(model: Model, text: str | None) -> tuple[int, int, float, float, np.ndarray]:
-    """Counts and scores without the own probability of rare words, and these words."""
+    """Counts and scores as if training lacked all that the model does not hold, and the keys of that."""
     ids = word_ids(text)
-    places = model.places(ids)
-    pair = find(model.pairs, pair_keys(places, len(model.words)))
-    common = places >= 0
-    counts = model.counts[places[common]]
+    places = find(model.words, ids)
+    keys = pair_keys(places, len(model.words))
+    at = find(model.pairs, keys)
+    counts = np.where(places >= 0, model.counts[places], 0) if len(model.words) else np.zeros(len(ids), int)
     context = np.concatenate(([len(model.words)], places[:-1]))
-    # The pair's own probability, or the context's weight times that of the word alone.
-    backs = pair < 0
-    score = model.pair_log[pair[~backs]].sum() + model.backoff_log[context[backs & (context >= 0)]].sum()
-    score += np.log10(model.word_probability(model.counts[places[backs & common]])).sum()
-    return len(ids), int(common.sum()), float(model.base_log(counts).sum()), float(score), ids[~common]
+    score = np.log10(model.word_probability(counts)).sum() + model.backoff_log[context[context >= 0]].sum()
+    score += model.gains[at[at >= 0]].sum()
+    rest = np.concatenate((~ids[places < 0], keys[(at < 0) & (keys >= 0)]))
+    return len(ids), int((places >= 0).sum()), float(model.base_log(counts).sum()), float(score), rest
 
 
-def score(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: Model, lookup: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with token counts and log10 probabilities."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -205,29 +255,29 @@ def score(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
         return pd.DataFrame([evaluate(shared.value, t) for t in texts], columns=SCORED.names)
 
     own = [c for c in docs.columns if c != "text"]
-    rows = docs.select(*own, scored("text").alias("s")).select(*own, "s.*")
+    rows = docs.select(F.struct(*own).alias("own"), scored("text").alias("s"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-    n = F.coalesce("n", F.lit(0))
+    n, word = F.col("n"), F.col("n") > 0
     factor = F.get(F.array(*map(F.lit, model.word_discounts.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int"))
-    probability = F.when(n > 0, factor * n / max(1, model.tokens)).otherwise(model.unknown)
-    rare = (
-        rows.select("row", F.explode("rare").alias("key"))
-        .join(table, "key", "left")
+    # What a word that training has adds to the scores of an unknown one.
+    found = (
+        rows.select("row", F.explode("s.open").alias("key"))
+        .join(lookup, "key")
         .groupBy("row")
         .agg(
-            F.count_if(n > 0).alias("known"),
-            F.sum(F.log10((n + 0.5) / (model.tokens + 0.5 * (model.types + 1)))).alias("base"),
-            F.sum(F.log10(probability)).alias("own"),
+            F.count_if(word).alias("known"),
+            F.sum(F.when(word, F.log10(2 * n + 1)).otherwise(0.0)).alias("base"),
+            F.sum(F.when(word, F.log10(factor * n / max(1, model.tokens) / model.unknown)).otherwise(F.col("gain"))).alias("more"),
         )
     )
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return rows.join(rare, "row", "left").select(
-        *own,
-        "n_tokens",
+    add = lambda a, b: F.col(f"s.{a}") + F.coalesce(b, F.lit(0))
+    return rows.join(found, "row", "left").select(
+        "own.*",
+        "s.n_tokens",
         add("n_known", "known").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         add("base_score", "base").alias("base_score"),
-        add("score", "own").alias("score"),
+        add("score", "more").alias("score"),
     )
 
 
@@ -235,5 +285,5 @@ def score_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model of four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", held_out(F.col("doc_id"), 5, 1))
-    model, table = train(docs.filter(~F.col("held_out")))
-    return score(docs, model, table)
+    model, lookup = train(docs.filter(~F.col("held_out")))
+    return score(docs, model, lookup)

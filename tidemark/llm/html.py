@@ -217,10 +217,11 @@ def _page_key() -> Column:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages`` (``url``, ``html``) with the column ``text``."""
+    """``pages`` (``url``, ``html``) with the column ``text``, which replaces one of that name."""
     found = stored(templates(pages), "page-templates")
     joined = pages.join(found, _page_key() == found["page"], "left")
-    return joined.select(*[pages[c] for c in pages.columns], _text("html", "nodes").alias("text"))
+    own = [pages[c] for c in pages.columns if c != "text"]
+    return joined.select(*own, _text(pages["html"], found["nodes"]).alias("text"))
 
 
 def main_text(spark: SparkSession, folder: str) -> DataFrame:

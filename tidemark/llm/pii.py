@@ -44,8 +44,9 @@ SPELLED = re.compile(
 )
 WORD = re.compile(r"[a-z]+|[0-9]|\.", re.I)
 
-AT = r"\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*"
-DOT = r"\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*"
+# White space counts from its start only, so that a long run is read once.
+AT = r"(?<!\s)\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*"
+DOT = r"(?<!\s)\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*"
 BRACKETED = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
 # Without brackets, only a whole address in words counts.
 IN_WORDS = re.compile(r"(?<![\w.])[\w.+-]{1,64} at [\w-]{1,63}(?: dot [\w-]{1,63})+(?!\w)", re.I)

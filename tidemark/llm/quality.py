@@ -114,7 +114,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     """``doc_id``, the measures and ``kept`` for every document."""
-    rows = stored(measured(docs).drop("text", "lang", "n_chars"), "quality-measures")
+    rows = stored(measured(docs.select("doc_id", "text", host)).drop("text"), "quality-measures")
     bad = stored(host_verdicts(rows, host).filter("rejected").select(F.col("host"), "rejected"), "bad-hosts")
     return (
         rows.join(bad, rows[host] == bad["host"], "left")
@@ -133,5 +133,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Pipeline stage: the documents that pass the rules, on hosts that pass them too."""
     slim = docs.select("text", "source")
     bad = stored(host_verdicts(measured(slim)).filter("rejected").select("host"), "bad-hosts")
-    passed = measured(docs).filter(~F.col("base_failed")).select(docs.columns)
-    return passed.join(bad, passed["source"] == bad["host"], "left_anti")
+    # Kept together, the documents' own columns never meet the measures' names.
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text", "source")
+    passed = measured(whole).filter(~F.col("base_failed")).select("row", "source")
+    return passed.join(bad, passed["source"] == bad["host"], "left_anti").select("row.*")

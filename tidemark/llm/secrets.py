@@ -21,12 +21,15 @@ from pyspark.sql import types as T
 from tidemark.llm.common import shared_path, stored, text_key
 from tidemark.sources.tables import read_table
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 KINDS = ("assign", "access", "hex")
 
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
 )
+# An assignment up to its value, and the rest of the value from any place in it.
+NAME = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?=[A-Za-z0-9+/_.=-])""", re.I | re.A)
+VALUE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
@@ -54,16 +57,15 @@ def base_spans(text: str) -> list[Span]:
 
 
 def all_spans(text: str) -> list[Span]:
-    """Base spans and assignments that an earlier match hides, as in ``token: secret: <value>``."""
-    spans = base_spans(text)
-    hidden = set(spans)
-    for start, end, kind in spans:
-        at = start + 1
-        while kind == "assign" and at < end and (m := ASSIGN.search(text, at)) and m.start() < end:
-            if len(m[1]) >= 6:
-                hidden.add((*m.span(), "assign"))
-            at = m.start() + 1
-    return _ordered(hidden)
+    """Base spans and assignments that an earlier match hides, as in ``secret: token: <value>``."""
+    spans, end = set(base_spans(text)), 0
+    for m in NAME.finditer(text) if "=" in text or ":" in text else ():
+        # A name inside a value shares the value's end, so no character is read twice.
+        if m.end() >= end:
+            end = VALUE.match(text, m.end()).end()
+        if end - m.end() >= 6:
+            spans.add((m.start(), end, "assign"))
+    return _ordered(spans)
 
 
 def _ordered(spans) -> list[Span]:
@@ -81,7 +83,7 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
         base = base_spans(text)
         kinds = [kind for *_, kind in base]
         digest = hashlib.sha256(_listed(base).encode()).hexdigest()
-        rows.append((*map(kinds.count, KINDS), digest, _listed(all_spans(text)) if base else ""))
+        rows.append((*map(kinds.count, KINDS), digest, _listed(all_spans(text))))
     return pd.DataFrame(rows, columns=FOUND.names)
 
 

@@ -142,17 +142,20 @@ def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def least_count(table: DataFrame, most: int) -> int:
-    """A count that at most ``most`` rows of ``table`` reach."""
-    steps = sorted({1, *(m << k for k in range(61) for m in (2, 3))})
-    sizes = table.agg(*(F.count_if(F.col("n") >= s) for s in steps)).first()
-    return next(s for s, size in zip(steps, sizes) if size <= most)
+    """The least power of two that at most ``most`` rows of ``table`` reach with their count."""
+    digits = table.groupBy(F.length(F.bin("n")).alias("digits")).count()
+    for r in digits.orderBy(F.desc("digits")).collect():  # at most 63 rows
+        most -= r["count"]
+        if most < 0:
+            return 1 << r["digits"]
+    return 1
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model of all ``docs`` (``text``), and the table of what it does not hold itself.
 
-    The table has a ``key`` for each rarer word (the complement of its id) with its count ``n``,
-    and one for each rarer pair with its ``gain`` in single precision.
+    The table has the count ``n`` of each rarer pair and of each rarer word, whose ``key`` is the
+    complement of its id.
     """
     texts = docs.select("text")
     table = stored(_counted(texts, word_ids), "word-counts")
@@ -176,18 +179,9 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
 
     pairs = stored(_counted(texts, pairs_of), "pair-counts")
     _normalise(model, pairs)
-    weights = docs.sparkSession.sparkContext.broadcast(model)
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, n = (c.to_numpy() for c in batch.columns)
-            gain = weights.value.gain(key, n).astype("float32")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain)], ["key", "gain"])
-
     sent = least_count(pairs, SENT_PAIRS)
-    rest = pairs.filter(F.col("n") < sent).mapInArrow(gains, "key long, gain float")
-    rarer = table.filter(F.col("n") < least).select(F.bitwise_not("key").alias("key"), "n", F.lit(0).cast("float").alias("gain"))
-    lookup = rarer.union(rest.select("key", F.lit(0).cast("long"), "gain"))
+    rarer = table.filter(F.col("n") < least).select(F.bitwise_not("key").alias("key"), "n")
+    lookup = rarer.union(pairs.filter(F.col("n") < sent))
     keys, n = _sorted(pairs.filter(F.col("n") >= sent))
     return replace(model, pairs=keys, gains=model.gain(keys, n)), lookup
 
@@ -257,19 +251,22 @@ def score(docs: DataFrame, model: Model, lookup: DataFrame) -> DataFrame:
     own = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*own).alias("own"), scored("text").alias("s"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-    n, word = F.col("n"), F.col("n") > 0
-    factor = F.get(F.array(*map(F.lit, model.word_discounts.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int"))
-    # What a word that training has adds to the scores of an unknown one.
-    found = (
-        rows.select("row", F.explode("s.open").alias("key"))
-        .join(lookup, "key")
-        .groupBy("row")
-        .agg(
-            F.count_if(word).alias("known"),
-            F.sum(F.when(word, F.log10(2 * n + 1)).otherwise(0.0)).alias("base"),
-            F.sum(F.when(word, F.log10(factor * n / max(1, model.tokens) / model.unknown)).otherwise(F.col("gain"))).alias("more"),
-        )
-    )
+
+    def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What a known word adds to the scores of an unknown one, and a seen pair to backing off."""
+        model = shared.value
+        for batch in batches:
+            row, key, n = (c.to_numpy() for c in batch.columns)
+            word = key < 0
+            base = np.where(word, np.log10(2 * n + 1), 0.0)
+            more = np.log10(model.word_probability(n) / model.unknown)
+            more[~word] = model.gain(key[~word], n[~word])
+            columns = [batch.column(0), *map(pa.array, (word.astype(np.int64), base, more))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "known", "base", "more"])
+
+    held = rows.select("row", F.explode("s.open").alias("key")).join(lookup, "key").select("row", "key", "n")
+    found = held.mapInArrow(worth, "row long, known long, base double, more double").groupBy("row")
+    found = found.agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
     add = lambda a, b: F.col(f"s.{a}") + F.coalesce(b, F.lit(0))
     return rows.join(found, "row", "left").select(
         "own.*",

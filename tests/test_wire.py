@@ -14,6 +14,8 @@ from tidemark.functions import (
     decode_timestamp,
     encode_decimal,
 )
+from tidemark.operators.envelope import parse_envelope
+from tidemark.spec import EMP
 
 D = decimal.Decimal
 
@@ -78,3 +80,26 @@ def test_decimal_round_trip(spark, cents):
     df = spark.createDataFrame(values, "v decimal(10,2)")
     back = df.select("v", decode_decimal(encode_decimal(F.col("v"))).alias("w")).collect()
     assert all(r.v == r.w for r in back)
+
+
+def test_a_record_value_is_one_json_object(spark):
+    event = '{"payload": {"op": "c", "ts_ms": 5, "after": {"emp_id": 7}}}'
+    # Deliberately damaged values beside good ones.
+    want = {
+        event: None,
+        f" {event}\n": None,
+        event.replace("5", '"x"'): "no_time",
+        f"{event} junk": "not_json",
+        f"{event} {event}": "not_json",
+        f"{event}, {event}": "not_json",
+        event[:-1]: "not_json",
+        "": "not_json",
+        "5": "not_json",
+        "[]": "not_json",
+        "{}": "no_payload",
+        '{"payload": 1}': "no_payload",
+    }
+    raw = spark.createDataFrame([(v.encode(),) for v in want], "value binary")
+    got = parse_envelope(raw, EMP).collect()
+    assert {bytes(r.value).decode(): r.reason for r in got} == want
+    assert all((r.payload is None) == (r.reason in ("not_json", "no_payload")) for r in got)

@@ -96,18 +96,20 @@ def value_text() -> Column:
 def parse_envelope(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse each record value once and attach its ``payload`` struct and a ``reason``.
 
-    ``payload`` is NULL unless the value is valid UTF-8 JSON whose ``payload``
+    ``payload`` is NULL unless the value is one valid UTF-8 JSON object whose ``payload``
     member is an object.  ``reason`` is NULL for records that decode into an
     event and otherwise names the first failing check of :data:`REJECT_REASONS`.
     Members of the wrong type parse as NULL and unknown members are ignored.
     """
     text = value_text()
+    # Parsed as a list of one, since text after a single object would be ignored.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
     parsed = raw.withColumn("_utf8", F.is_valid_utf8(text)).withColumn(
-        "_env", F.from_json(text, envelope_schema(spec))
-    )
-    parsed = parsed.withColumn("payload", F.when(F.col("_utf8"), F.col("_env.payload"))).drop(
-        "_env"
+        "_env", F.from_json(listed, T.ArrayType(envelope_schema(spec)))
     )
+    parsed = parsed.withColumn("_one", F.col("_utf8") & (F.size("_env") == 1))
+    parsed = parsed.withColumn("payload", F.when(F.col("_one"), F.get("_env", F.lit(0))["payload"]))
+    parsed = parsed.drop("_env")
     p = F.col("payload")
     image = F.when(p["after"].isNotNull(), p["after"]).otherwise(p["before"])
     op = p["op"]
@@ -121,7 +123,7 @@ def parse_envelope(raw: DataFrame, spec: TableSpec) -> DataFrame:
             )
     reason = (
         F.when(
-            ~F.col("_utf8") | (p.isNull() & F.json_object_keys(text).isNull()),
+            ~F.coalesce("_one", F.lit(False)) | (p.isNull() & F.json_object_keys(text).isNull()),
             F.lit("not_json"),
         )
         .when(p.isNull(), F.lit("no_payload"))
@@ -130,7 +132,7 @@ def parse_envelope(raw: DataFrame, spec: TableSpec) -> DataFrame:
         .when(image[spec.key].isNull(), F.lit("no_key"))
         .when(bad_decimals, F.lit("bad_" + "_".join(_decimal_names(spec))))
     )
-    return parsed.withColumn("reason", reason).drop("_utf8")
+    return parsed.withColumn("reason", reason).drop("_utf8", "_one")
 
 
 def _decimal_names(spec: TableSpec) -> list[str]:

@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the planner learns the table's real size before it chooses how to join it.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

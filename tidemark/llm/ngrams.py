@@ -36,7 +36,7 @@ from tidemark.sources.tables import read_table
 VOCABULARY = 1_000_000
 
 # So many pairs at most are sent to every task. It decides where a pair is looked up, not its score.
-SENT_PAIRS = 2_000_000
+SENT_PAIRS = 4_000_000
 
 # Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
@@ -106,7 +106,10 @@ def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Places of ``keys`` in the sorted ``table``, -1 for those it lacks."""
     if not len(table):
         return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    # Neighbouring keys touch the same part of a large table, so they are searched in order.
+    order = np.argsort(keys)
+    at = np.empty(len(keys), int)
+    at[order] = np.minimum(np.searchsorted(table, keys[order]), len(table) - 1)
     return np.where(table[at] == keys, at, -1)
 
 
@@ -142,12 +145,15 @@ def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def least_count(table: DataFrame, most: int) -> int:
-    """The least power of two that at most ``most`` rows of ``table`` reach with their count."""
-    digits = table.groupBy(F.length(F.bin("n")).alias("digits")).count()
-    for r in digits.orderBy(F.desc("digits")).collect():  # at most 63 rows
+    """A count that at most ``most`` rows of ``table`` reach: the least one, or from 64 on a power of two."""
+    power = F.pow(F.lit(2), F.length(F.bin("n")) - 1).cast("long")
+    levels = table.groupBy(F.when(F.col("n") < 64, F.col("n")).otherwise(power).alias("level")).count()
+    least = None
+    for r in levels.orderBy(F.desc("level")).collect():  # at most 120 rows
         most -= r["count"]
         if most < 0:
-            return 1 << r["digits"]
+            return least or 2 * r["level"]
+        least = r["level"]
     return 1
 
 

@@ -4,6 +4,9 @@ Every document is measured with built-in functions. Failures are added up per ho
 host's failure rate is shrunk towards the corpus by a beta prior fitted to all hosts, and
 documents of hosts with a high rate are rejected with the documents that fail themselves.
 
+A document fails with too few words, too many words in repeated passages, too many symbols for
+its words or too many lines that repeat an earlier one. ``base_failed`` covers the first two only.
+
 A NULL or empty text has no words and fails. Documents without a host are judged alone.
 """
 
@@ -18,11 +21,15 @@ from tidemark.sources.tables import read_table
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
+MAX_SYMBOL_PERCENT = 30  # of the number of words
+MAX_DUP_LINE_PERCENT = 30
+# A single repeated line, such as a heading or a refrain, is no sign of junk in a short text.
+MIN_DUP_LINES = 2
 MAX_HOST_RATE = 0.5
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the columns of :func:`quality_report` up to ``base_failed`` added.
+    """``docs`` with the columns of :func:`quality_report` up to ``base_failed``, and ``failed``, added.
 
     ``n_repeat_words`` counts the words covered by five-word windows that occur twice or
     more. Only documents with such a window sort their windows to find where they lie.
@@ -45,20 +52,27 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     placed = F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
     df = df.withColumn("_sorted", F.when(repeats, placed))
     df = df.withColumn("_starts", F.sort_array(_repeated("_sorted")))
-    failed = (F.col("n_words") < MIN_WORDS) | (
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     # The row number is always positive. It keeps the optimizer from copying all the steps above
     # into a filter on this column, once for every place that mentions them.
-    failed = failed & (F.monotonically_increasing_id() >= 0)
-    return df.select(
+    base_failed = base_failed & (F.monotonically_increasing_id() >= 0)
+    symbols = 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words")
+    dup_lines = (F.col("n_dup_lines") >= MIN_DUP_LINES) & (
+        100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("_n_lines")
+    )
+    df = df.select(
         *docs.columns,
         "n_words",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.length(body) - F.length(F.regexp_replace(body, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_covered("_starts"), F.lit(0)).cast("long").alias("n_repeat_words"),
-    ).withColumn("base_failed", failed)
+        F.size("_lines").alias("_n_lines"),
+    )
+    df = df.withColumn("base_failed", base_failed)
+    return df.withColumn("failed", F.col("base_failed") | symbols | dup_lines).drop("_n_lines")
 
 
 def _repeated(windows: str) -> Column:
@@ -89,7 +103,7 @@ def host_verdicts(measures: DataFrame, host: str = "source", max_rate: float = M
     hosts = stored(
         measures.filter(F.col(host).isNotNull())
         .groupBy(F.col(host).alias("host"))
-        .agg(F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed")),
+        .agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")),
         "host-failures",
     )
     a, b = beta_prior(hosts)
@@ -118,8 +132,8 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     bad = stored(host_verdicts(rows, host).filter("rejected").select(F.col("host"), "rejected"), "bad-hosts")
     return (
         rows.join(bad, rows[host] == bad["host"], "left")
-        .withColumn("kept", ~F.col("base_failed") & F.col("rejected").isNull())
-        .drop("rejected", "host")
+        .withColumn("kept", ~F.col("failed") & F.col("rejected").isNull())
+        .drop("failed", "rejected", "host")
     )
 
 
@@ -135,5 +149,5 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     bad = stored(host_verdicts(measured(slim)).filter("rejected").select("host"), "bad-hosts")
     # Kept together, the documents' own columns never meet the measures' names.
     whole = docs.select(F.struct(*docs.columns).alias("row"), "text", "source")
-    passed = measured(whole).filter(~F.col("base_failed")).select("row", "source")
+    passed = measured(whole).filter(~F.col("failed")).select("row", "source")
     return passed.join(bad, passed["source"] == bad["host"], "left_anti").select("row.*")

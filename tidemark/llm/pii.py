@@ -5,7 +5,8 @@ Then a chain of transducers undoes disguises: look-alike letters and invisible c
 digits, and words for "at" and "dot". Each keeps, for every character it writes, the place it came
 from, so a match in the normalised text maps back to the exact source characters.
 
-A NULL text is empty. Added spans never replace plain ones and never overlap one of their kind.
+A NULL text is empty. All plain spans stay. A span of the normalised text is added unless a plain one of
+its kind covers it, as a disguise often leaves a plain fragment of the identifier that it hides.
 """
 
 from __future__ import annotations
@@ -179,7 +180,7 @@ def find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     for kind, finder in FINDERS.items():
         known = base[kind]
         more = {plain.source(*span) for span in finder(plain.text)} - set(known)
-        every[kind] = sorted(known + [x for x in more if not any(x[0] < k[1] and k[0] < x[1] for k in known)])
+        every[kind] = sorted(known + [x for x in more if not any(k[0] <= x[0] and x[1] <= k[1] for k in known)])
     return base, every
 
 

@@ -43,14 +43,22 @@ DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 SPELLED = re.compile(
     r"(?<![^\W_])(?:plus[\s,-]+)?(?:(?:{0}|[0-9])[\s,.-]+){{6,}}(?:{0}|[0-9]+)(?![^\W_])".format("|".join(DIGITS)), re.I
 )
+# Names in a row form one number, which may stand beside ordinary digits.
+NAMES = re.compile(
+    r"(?<![^\W_])(?:plus[\s,-]+(?=[0-9])|(?:plus[\s,-]+)?(?:{0})(?:[\s,-]+(?:{0}))*(?![^\W_]))".format("|".join(DIGITS)), re.I
+)
+DIGIT_DOT = re.compile(r"(?<=[0-9])\s+dot\s+(?=[0-9])", re.I)
 WORD = re.compile(r"[a-z]+|[0-9]|\.", re.I)
 
 # White space counts from its start only, so that a long run is read once.
 AT = r"(?<!\s)\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*"
 DOT = r"(?<!\s)\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*"
 BRACKETED = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
-# Without brackets, only a whole address in words counts.
-IN_WORDS = re.compile(r"(?<![\w.])[\w.+-]{1,64} at [\w-]{1,63}(?: dot [\w-]{1,63})+(?!\w)", re.I)
+# Without brackets, only a whole address with a "dot" in words counts. At most 64 characters, so 32
+# parts, stand before its "at".
+IN_WORDS = re.compile(
+    r"(?<![\w.])[\w.+-]{1,64}(?: dot [\w.+-]{1,64}){0,31}(?: at |@)[\w-]{1,63}(?:(?: dot |\.)[\w-]{1,63})+(?!\w)", re.I
+)
 AT_OR_DOT = re.compile(r" (at|dot) ", re.I)
 
 Span = tuple[int, int]
@@ -147,6 +155,8 @@ def _bracketed(m: re.Match) -> list[tuple[str, Span]]:
 
 
 def _address(m: re.Match) -> list[tuple[str, Span]]:
+    if " dot " not in m[0].lower():
+        return [(c, (i, i + 1)) for i, c in enumerate(m[0], m.start())]
     out, done = [], 0
     for w in AT_OR_DOT.finditer(m[0]):
         out += [(m[0][i], (m.start() + i, m.start() + i + 1)) for i in range(done, w.start())]
@@ -163,13 +173,25 @@ def normalised(text: str) -> Mapped:
     lowered = out.text.lower()
     if sum(lowered.count(name) for name in DIGITS) >= 4:
         out.rewrite(SPELLED, _digits)
+    if "plus" in lowered or any(name in lowered for name in DIGITS):
+        out.rewrite(NAMES, _digits)
+    if "dot" in lowered:
+        out.rewrite(DIGIT_DOT, lambda m: [(".", m.span())])
     if any(b in out.text for b in "[({<"):
         out.rewrite(BRACKETED, _bracketed)
-    if " dot " in lowered and " at " in lowered:
+    if " dot " in lowered:
         out.rewrite(IN_WORDS, _address)
     return out
 
 
+def _only_a_word_more(text: str, span: Span, known: Span) -> bool:
+    """Whether ``span`` adds just one digit name to a whole number, as in "+1 555 010 9999 - one of them"."""
+    if not (span[0] <= known[0] and known[1] <= span[1]):
+        return False
+    more = text[span[0] : known[0]] + text[known[1] : span[1]]
+    return more.strip(" \t\n,.()-").lower() in DIGITS
+
+
 def find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """Plain spans and all spans of a text, by kind and in order."""
     base = {kind: list(finder(text)) for kind, finder in FINDERS.items()}
@@ -180,7 +202,8 @@ def find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     for kind, finder in FINDERS.items():
         known = base[kind]
         more = {plain.source(*span) for span in finder(plain.text)} - set(known)
-        every[kind] = sorted(known + [x for x in more if not any(k[0] <= x[0] and x[1] <= k[1] for k in known)])
+        covered = lambda x: any(k[0] <= x[0] and x[1] <= k[1] or _only_a_word_more(text, x, k) for k in known)
+        every[kind] = sorted(known + [x for x in more if not covered(x)])
     return base, every
 
 

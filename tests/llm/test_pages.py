@@ -51,6 +51,16 @@ def test_repeated_subtrees_of_a_site_are_removed(spark):
     assert html.extract(df.limit(0)).count() == 0
 
 
+def test_a_repeated_paragraph_inside_main_is_removed(spark):
+    story = lambda i: f"<h2>Summary</h2><p>Story number {i} is about {'word ' * 20}{i}</p><p>It ends well.</p><p>Yes.</p>"
+    page = lambda i, text: f"<body><div>Side {i}</div><main>{text}<p>Our letter comes every week.</p></main></body>"
+    pages = [(i, "http://a.example/x", page(i, story(i).replace("well", f"after {i} days"))) for i in range(20)]
+    pages += [(100 + i, "http://copies.example/x", page(i, story(7))) for i in range(20)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[3].startswith("Summary Story number 3") and got[3].endswith("It ends after 3 days. Yes.")
+    assert "Story number 7" in got[105] and "It ends well." in got[105]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "<p>" + "é" * 200 + "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n</p>"
     pages = [(5, "http://a/1", long), (3, "http://a/2", long), (9, None, long), (3, "http://a/2", long), (None, "x y\n", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]

@@ -6,8 +6,8 @@ the numbers: each element's subtree is hashed, Spark counts per host on how many
 the hash occurs, and subtrees found on many of them are deleted.
 
 Pages count as different by their longest block, so copies of one article do not turn its text
-into a template. Paragraphs and headings inside an ``article`` or ``main`` element are content and
-always stay. A NULL or empty page gives an empty text; pages without a URL form a host of their own.
+into a template. Inside an ``article`` or ``main`` element, a heading, list item or table cell alone
+stays, since different articles share words like "Summary"; so does a very short paragraph. Others and boxes are counted. A NULL or empty page gives an empty text; pages without a URL form a host of their own.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from tidemark.sources.tables import read_table
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
+# Inside an article, a paragraph of fewer characters, such as "Yes, of course.", repeats by chance.
+SHORT = 20
+
 MARKUP = re.compile(
     r"""<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|[^<>]*)>"""
 )
@@ -40,7 +43,7 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption".split())
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 li dd dt td th figcaption".split())
 DROPPED = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
 CONTENT = frozenset(("article", "main"))
 
@@ -81,8 +84,9 @@ class Page:
         out = {}
         most = sum(map(len, self.blocks)) / 2
         for i, n in enumerate(self.nodes[1:], 1):
-            kept = n.dropped or n.tag in CONTENT or (n.content and n.tag in PROSE)
             text = self.blocks[n.first : n.last]
+            brief = n.tag in LABELS or (n.tag == "p" and sum(map(len, text)) < SHORT)
+            kept = n.dropped or n.tag in CONTENT or (n.content and brief)
             # The element that holds most of the page is not the template around it.
             if not kept and text and sum(map(len, text)) <= most:
                 out[i] = xxhash.xxh64_intdigest("\0".join((n.tag, *text)).encode("utf-8", "replace")) - (1 << 63)

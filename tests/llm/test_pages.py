@@ -61,6 +61,13 @@ def test_a_repeated_paragraph_inside_main_is_removed(spark):
     assert "Story number 7" in got[105] and "It ends well." in got[105]
 
 
+def test_more_pages_of_a_host_bring_no_template_back(spark):
+    page = lambda i: f"<p>Story number {i} is about {'word ' * 20}{i}</p>" + ("<div>Section menu</div>" if i < 10 else "")
+    pages = [(i, "http://a.example/x", page(i)) for i in range(200)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all("menu" not in text and f"number {i} " in text for i, text in got.items())
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "<p>" + "é" * 200 + "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n</p>"
     pages = [(5, "http://a/1", long), (3, "http://a/2", long), (9, None, long), (3, "http://a/2", long), (None, "x y\n", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]

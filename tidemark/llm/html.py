@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 from tidemark.llm.common import stored
 from tidemark.sources.tables import read_table
 
-# A subtree is part of the template from so many pages and this share of the host's pages on.
+# A subtree is part of the template from so many different pages on, however many the host has, so
+# that more pages never bring a template back.
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 
 # Inside an article, a paragraph of fewer characters, such as "Yes, of course.", repeats by chance.
 SHORT = 20
@@ -208,11 +208,9 @@ def templates(pages: DataFrame) -> DataFrame:
         pages.select(_page_key().alias("page"), host_of(F.col("url")).alias("host"), _survey("html").alias("s")).select("page", "host", "s.*"),
         "page-subtrees",
     )
-    sizes = seen.groupBy("host").agg(F.count_distinct("mark").alias("pages"))
     each = seen.select("page", "host", "mark", F.explode("nodes").alias("node"))
     often = each.groupBy("host", "node").agg(F.count_distinct("mark").alias("n")).filter(F.col("n") >= MIN_PAGES)
-    often = often.join(sizes, "host").filter(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "node")
-    often = stored(often, "site-templates")
+    often = stored(often.select("host", "node"), "site-templates")
     return each.join(often, ["host", "node"]).groupBy("page").agg(F.collect_set("node").alias("nodes"))
 
 

@@ -68,6 +68,13 @@ def test_more_pages_of_a_host_bring_no_template_back(spark):
     assert all("menu" not in text and f"number {i} " in text for i, text in got.items())
 
 
+def test_a_notice_longer_than_short_pages_is_removed(spark):
+    notice = "This site is run by volunteers. " * 8
+    pages = [(i, "http://a.example/x", f"<p>Note {i} is short.</p><div>{notice}</div>") for i in range(20)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Note {i} is short." for i in range(20)}
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "<p>" + "é" * 200 + "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n</p>"
     pages = [(5, "http://a/1", long), (3, "http://a/2", long), (9, None, long), (3, "http://a/2", long), (None, "x y\n", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]

@@ -5,8 +5,8 @@ role names a menu, notice, advert, form or the like go first. What is left of a
 the numbers: each element's subtree is hashed, Spark counts per host on how many different pages
 the hash occurs, and subtrees found on many of them are deleted.
 
-Pages count as different by their longest block, so copies of one article do not turn its text
-into a template. Inside an ``article`` or ``main`` element, a heading, list item or table cell alone
+For each subtree, pages count as different by the longest block outside it, so copies of one article
+do not turn its text into a template, and a long notice does not make short pages look the same. Inside an ``article`` or ``main`` element, a heading, list item or table cell alone
 stays, since different articles share words like "Summary"; so does a very short paragraph. Others and boxes are counted. A NULL or empty page gives an empty text; pages without a URL form a host of their own.
 """
 
@@ -82,16 +82,36 @@ class Page:
     def hashes(self) -> dict[int, int]:
         """Node to the hash of its tag and text, for all subtrees that a template may hold."""
         out = {}
-        most = sum(map(len, self.blocks)) / 2
         for i, n in enumerate(self.nodes[1:], 1):
             text = self.blocks[n.first : n.last]
             brief = n.tag in LABELS or (n.tag == "p" and sum(map(len, text)) < SHORT)
             kept = n.dropped or n.tag in CONTENT or (n.content and brief)
-            # The element that holds most of the page is not the template around it.
-            if not kept and text and sum(map(len, text)) <= most:
+            if not kept and text:
                 out[i] = xxhash.xxh64_intdigest("\0".join((n.tag, *text)).encode("utf-8", "replace")) - (1 << 63)
         return out
 
+    def marks(self) -> dict[int, int | None]:
+        """Hash of each subtree to what tells this page from others that hold it, None if the page does not count.
+
+        That is the longest block outside the subtree; for one inside an article, the article's longest.
+        An element of several blocks that holds most of a page may be its article, so the page does not
+        count for it. It still goes from this page if enough others show that it is a template.
+        """
+        out = {}
+        most = sum(map(len, self.blocks)) / 2
+        longest = sorted(zip(self.blocks, self.owners), key=lambda b: -len(b[0]))
+        inside = [b for b in longest if self.nodes[b[1]].content]
+        for i, h in self.hashes().items():
+            n = self.nodes[i]
+            own = self.blocks[n.first : n.last]
+            if len(own) > 1 and sum(map(len, own)) > most:
+                out.setdefault(h, None)
+                continue
+            own = set(own)
+            mark = next((b for b, _ in (inside if n.content else longest) if b not in own), "")
+            out[h] = xxhash.xxh64_intdigest(mark.encode("utf-8", "replace")) - (1 << 63)
+        return out
+
     def text(self, templates: frozenset[int] = frozenset()) -> str:
         """The blocks of the page's articles, or of the whole page if it has none."""
         gone = {i for i, h in self.hashes().items() if h in templates} if templates else set()
@@ -178,17 +198,16 @@ def junk(tag: str, attributes: str, content: bool) -> bool:
     return bool(names and (JUNK.search(names) or (not content and PAGE_HEADER.search(names))))
 
 
-SURVEY = T.StructType().add("mark", T.LongType()).add("nodes", T.ArrayType(T.LongType()))
+SURVEY = T.StructType().add("nodes", T.ArrayType(T.LongType())).add("marks", T.ArrayType(T.LongType()))
 
 
 @F.pandas_udf(SURVEY)
 def _survey(pages: pd.Series) -> pd.DataFrame:
-    """A page's mark, the hash of its longest block, and the hashes of its subtrees."""
+    """The hashes of a page's subtrees, and the page's mark for each."""
     rows = []
     for html in pages:
-        page = parse(html)
-        mark = max(page.blocks, key=len, default="")
-        rows.append((xxhash.xxh64_intdigest(mark.encode("utf-8", "replace")) - (1 << 63), sorted(set(page.hashes().values()))))
+        marks = parse(html).marks()
+        rows.append((list(marks), list(marks.values())))
     return pd.DataFrame(rows, columns=SURVEY.names)
 
 
@@ -208,7 +227,8 @@ def templates(pages: DataFrame) -> DataFrame:
         pages.select(_page_key().alias("page"), host_of(F.col("url")).alias("host"), _survey("html").alias("s")).select("page", "host", "s.*"),
         "page-subtrees",
     )
-    each = seen.select("page", "host", "mark", F.explode("nodes").alias("node"))
+    each = seen.select("page", "host", F.explode(F.arrays_zip("nodes", "marks")).alias("s"))
+    each = each.select("page", "host", F.col("s.nodes").alias("node"), F.col("s.marks").alias("mark"))
     often = each.groupBy("host", "node").agg(F.count_distinct("mark").alias("n")).filter(F.col("n") >= MIN_PAGES)
     often = stored(often.select("host", "node"), "site-templates")
     return each.join(often, ["host", "node"]).groupBy("page").agg(F.collect_set("node").alias("nodes"))

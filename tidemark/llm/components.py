@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,17 @@ def _fingerprint(links: DataFrame) -> tuple:
     """Count and order-free checksum: equal when a round changed nothing."""
     mixed = F.xxhash64("a", "b")
     return tuple(links.agg(F.count("*"), F.bit_xor(mixed), F.sum(mixed.cast("decimal(20,0)"))).first())
+
+
+def merge_labels(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Give the components of ``x`` and ``y`` their common least label."""
+    while len(x):
+        p, q = label[x], label[y]
+        np.minimum.at(label, np.maximum(p, q), np.minimum(p, q))
+        while True:
+            up = label[label]
+            if np.array_equal(up, label):
+                break
+            label[:] = up
+        open_ = label[x] != label[y]
+        x, y = x[open_], y[open_]

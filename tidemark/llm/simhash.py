@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.common import stored, text_key
-from tidemark.llm.components import components
+from tidemark.llm.components import components, merge_labels
 from tidemark.sources.tables import read_table
 
 SHINGLE = 4
@@ -145,7 +145,7 @@ def join_trie(groups: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.nda
         single = (a1 - a0 == 1) & (b1 - b0 == 1)
         x, y = a0[single], b0[single]
         near = (label[x] != label[y]) & (np.bitwise_count(fp[x] ^ fp[y]) <= max_bits)
-        _merge(label, x[near], y[near])
+        merge_labels(label, x[near], y[near])
         a0, a1, b0, b1, diff = (v[~single] for v in (a0, a1, b0, b1, diff))
         if not len(a0) or bit < 0:
             continue
@@ -165,20 +165,6 @@ def join_trie(groups: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.nda
     return fp[linked], fp[label[linked]]
 
 
-def _merge(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
-    """Give the components of ``x`` and ``y`` their common least label."""
-    while len(x):
-        p, q = label[x], label[y]
-        np.minimum.at(label, np.maximum(p, q), np.minimum(p, q))
-        while True:
-            up = label[label]
-            if np.array_equal(up, label):
-                break
-            label[:] = up
-        open_ = label[x] != label[y]
-        x, y = x[open_], y[open_]
-
-
 def grouped(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``fp``, ``root`` and ``component_id`` for every document."""
     rows = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _fingerprints("text").alias("fp")), "fingerprints")

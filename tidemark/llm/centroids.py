@@ -55,32 +55,35 @@ def first_centroids(vectors: DataFrame, clusters: int = CLUSTERS, seed: int = SE
     return np.array([r.v for r in rows], np.int64)
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tile = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        ids = batch.column(0)
-        rows = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-        height = max(1, TILE // rows.shape[1])
-        for at in range(0, len(rows), height):
-            cut = [rows[at : at + height, c : c + WIDTH].tobytes() for c in range(0, rows.shape[1], WIDTH)]
-            n = len(cut)
-            # The ids stay with a tile's first block.
-            held = pa.array([ids[at : at + height].to_pylist()] + [None] * (n - 1), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([tile] * n), pa.array(range(n), pa.int32()), held, pa.array(cut, pa.binary())],
-                ["tile", "block", "ids", "numbers"],
-            )
-            tile += 1
+def tiles(vectors: DataFrame, width: int = WIDTH, size: int = TILE) -> DataFrame:
+    """The vectors as ``tile``, ``block``, ``ids`` (with a tile's first block) and ``numbers``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch.column(0)
+            rows = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            height = max(1, size // rows.shape[1])
+            for at in range(0, len(rows), height):
+                blocks = [rows[at : at + height, c : c + width].tobytes() for c in range(0, rows.shape[1], width)]
+                n = len(blocks)
+                held = pa.array([ids[at : at + height].to_pylist()] + [None] * (n - 1), pa.list_(pa.int64()))
+                columns = [pa.array([tile] * n), pa.array(range(n), pa.int32()), held, pa.array(blocks, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["tile", "block", "ids", "numbers"])
+                tile += 1
+
+    shape = "tile long, block int, ids array<long>, numbers binary"
+    return vectors.select(F.col("vec_id").cast("long"), "v").mapInArrow(cut, shape)
 
 
 class Blocks:
     """The column blocks of all vectors, keyed and partitioned by (tile, block)."""
 
-    def __init__(self, tiles: DataFrame, dimensions: int):
-        self.starts = range(0, dimensions, WIDTH)
-        widths = [min(WIDTH, dimensions - s) for s in self.starts]
+    def __init__(self, tiles: DataFrame, dimensions: int, width: int = WIDTH):
+        self.width, self.starts = width, range(0, dimensions, width)
+        widths = [min(width, dimensions - s) for s in self.starts]
         self.tasks = max(1, -(-tiles.filter("block = 0").count() // TILES_A_TASK))
         self.parts = self.tasks * len(widths)
         numbers = tiles.select("tile", "block", "numbers").rdd.map(
@@ -89,7 +92,7 @@ class Blocks:
         self.numbers = numbers.partitionBy(self.parts)
 
     def slices(self, centroids: np.ndarray) -> list[np.ndarray]:
-        return [centroids[:, s : s + WIDTH] for s in self.starts]
+        return [centroids[:, s : s + self.width] for s in self.starts]
 
     def distances(self, centroids: np.ndarray) -> RDD:
         """By tile, the exact squared distance of each of its vectors to each centroid."""
@@ -136,6 +139,8 @@ def clustered(
     dimensions: int = DIMENSIONS,
     scale: int = SCALE,
     seed: int = SEED,
+    width: int = WIDTH,
+    tile: int = TILE,
 ) -> tuple[DataFrame, np.ndarray]:
     """``vec_id``, ``cluster`` and squared ``distance`` of every complete vector, and the centroids."""
     spark = vectors.sparkSession
@@ -143,9 +148,8 @@ def clustered(
     centroids = first_centroids(whole, clusters, seed)
     if not len(centroids):
         return spark.createDataFrame([], "vec_id long, cluster int, distance long"), centroids
-    shape = "tile long, block int, ids array<long>, numbers binary"
-    tiles = stored(whole.select(F.col("vec_id").cast("long"), "v").mapInArrow(_tiles, shape), "vector-tiles")
-    blocks = Blocks(tiles, dimensions)
+    cut = stored(tiles(whole, width, tile), "vector-tiles")
+    blocks = Blocks(cut, dimensions, width)
     for _ in range(rounds):
         new = blocks.updated(centroids)
         if np.array_equal(new, centroids):
@@ -155,7 +159,7 @@ def clustered(
         lambda row: (row[0], row[1].argmin(axis=0).tolist(), row[1].min(axis=0).tolist())
     )
     found = spark.createDataFrame(nearest, "tile long, cluster array<int>, distance array<long>")
-    rows = tiles.filter("block = 0").select("tile", "ids").join(found, "tile")
+    rows = cut.filter("block = 0").select("tile", "ids").join(found, "tile")
     rows = rows.select(F.inline(F.arrays_zip("ids", "cluster", "distance"))).withColumnRenamed("ids", "vec_id")
     return stored(rows, "clustered-vectors"), centroids
 

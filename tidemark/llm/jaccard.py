@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, text_key
+from tidemark.llm.common import row_filter, stored, text_key
 from tidemark.llm.components import components, merge_labels
 from tidemark.sources.tables import read_table
 
@@ -74,33 +74,34 @@ def ngrams(text: bytes | None, known: WordHashes, width: int = WORDS) -> np.ndar
 
 
 @lru_cache
-def levels(percent: int) -> np.ndarray:
-    """Least set size of each level; similar sets are of the same level or of two in a row."""
+def edges(percent: int) -> np.ndarray:
+    """Least set size of each level. A level is wider than two similar sets can differ in size."""
     sizes = [1]
     while sizes[-1] < 1 << 40:
-        sizes.append(sizes[-1] * 100 // percent + 1)
+        sizes.append(max(sizes[-1] * 3 // 2, sizes[-1] * 100 // percent) + 1)
     return np.array(sizes)
 
 
-def level(size: int, percent: int) -> int:
-    return int(np.searchsorted(levels(percent), size, side="right")) - 1
+def levels(size: int, percent: int) -> list[int]:
+    """The level of a set, and the next if similar sets may be there. They meet at the larger one's."""
+    own = int(np.searchsorted(edges(percent), size, side="right")) - 1
+    return [own, own + 1][: 1 + int(size * 100 >= percent * edges(percent)[own + 1])]
 
 
 def marks(grams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """A hash of every fragment of the set, at its own level and at the next.
+    """A hash of every fragment of the set, at each of its levels.
 
-    Similar sets meet at one of the two, where there is one fragment more than they can differ by.
+    A level has one fragment more than similar sets can differ by.
     """
     out = []
     summed = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(grams))))
-    own = level(len(grams), percent)
-    for at in (own, own + 1):
-        largest = int(levels(percent)[at + 1]) - 1
+    for at in levels(len(grams), percent):
+        largest = int(edges(percent)[at + 1]) - 1
         n = (100 - percent) * 2 * largest // (100 + percent) + 1
         if n == 1:
             continue
-        edges = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
-        ends = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
+        cuts = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
+        ends = np.concatenate(([0], np.searchsorted(grams, cuts), [len(grams)]))
         place = np.arange(at << 32, (at << 32) + n, dtype=np.uint64) * MULTIPLIERS[0]
         out.append(_mixed(summed[ends[1:]] - summed[ends[:-1]] + place))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
@@ -130,8 +131,8 @@ def similar(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray,
     alive = np.minimum(left[x], left[y]) >= need
     x, y, need = x[alive], y[alive], need[alive]
     overlap = np.zeros(len(x), np.int64)
-    edges = np.searchsorted(column, np.arange(0, common.sum() + FRAGMENT, FRAGMENT))
-    for first, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+    ends = np.searchsorted(column, np.arange(0, common.sum() + FRAGMENT, FRAGMENT))
+    for first, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
         if not len(x):
             break
         held = np.zeros((len(sets), FRAGMENT), bool)
@@ -180,13 +181,20 @@ def candidates(sets: DataFrame) -> DataFrame:
     return components(marked.withColumnRenamed("set_key", "a").join(hubs, "mark").select("a", "b"))
 
 
-def near_links(docs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """Every set once: ``set_key``, the document ``one`` that stands for it, and how many hold it."""
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("one")
+    return sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(one, F.count("*").alias("n"))
+
+
+def near_links(docs: DataFrame, sets: DataFrame, distinct: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets whose similarity is ``percent`` or more."""
-    found = candidates(sets)
-    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one")
-    chosen = sets.join(found, sets["set_key"] == found["node"]).groupBy("root", "set_key").agg(one)
-    chosen = stored(chosen.select("root", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key")), "candidate-texts")
+    found = candidates(sets).withColumnRenamed("node", "set_key")
+    chosen = found.join(distinct, "set_key").select("root", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key"))
+    chosen = stored(chosen, "candidate-texts")
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    may_hold = row_filter(chosen, "_id", "_key")
+    keyed = keyed.filter(may_hold(F.xxhash64("doc_id", "text_key")))
     same = keyed["doc_id"].eqNullSafe(chosen["_id"]) & (keyed["text_key"] == chosen["_key"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,14 +203,14 @@ def near_links(docs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Data
             grams = [ngrams(t.as_py(), known) for t in batch.column(1).cast(pa.binary())]
             columns = [
                 batch.column(0),
-                pa.array([level(len(g), percent) for g in grams], pa.int32()),
+                pa.array([levels(len(g), percent) for g in grams], pa.list_(pa.int32())),
                 _signed([_set_key(g) for g in grams]),
                 pa.array([g.tobytes() for g in grams], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["root", "level", "set_key", "grams"])
+            yield pa.RecordBatch.from_arrays(columns, ["root", "levels", "set_key", "grams"])
 
-    members = keyed.join(chosen, same).select("root", "text").mapInArrow(cut, "root long, level int, set_key long, grams binary")
-    members = stored(members, "candidate-sets").withColumn("level", F.explode(F.array("level", F.col("level") + 1)))
+    members = keyed.join(chosen, same).select("root", "text").mapInArrow(cut, "root long, levels array<int>, set_key long, grams binary")
+    members = stored(members, "candidate-sets").withColumn("level", F.explode("levels"))
     parts = F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum(F.octet_length("grams")) / (8 * PART_GRAMS)))
     groups = members.groupBy("root", "level").agg(parts.cast("int").alias("parts"), F.count("*").alias("n"))
     groups = stored(groups.filter("n > 1").drop("n"), "candidate-groups")
@@ -224,11 +232,11 @@ def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the least id of its group) for every document."""
     docs = docs.select("doc_id", "text")
     sets = stored(document_sets(docs, percent), "document-sets")
-    roots = components(near_links(docs, sets, percent))
-    least = sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-    least = least.join(roots, least["set_key"] == roots["node"], "left").filter("root IS NOT NULL OR n > 1")
-    least = stored(least.select("set_key", F.coalesce("root", "set_key").alias("root"), "least"), "linked-sets")
-    named = least.join(least.groupBy("root").agg(F.min("least").alias("first")), "root").select("set_key", "first")
+    distinct = stored(distinct_sets(sets), "distinct-sets")
+    roots = components(near_links(docs, sets, distinct, percent)).withColumnRenamed("node", "set_key")
+    copied = distinct.join(roots, "set_key", "left").filter("root IS NOT NULL OR n > 1")
+    copied = stored(copied.select("set_key", F.coalesce("root", "set_key").alias("root"), "one.doc_id"), "linked-sets")
+    named = copied.join(copied.groupBy("root").agg(F.min("doc_id").alias("first")), "root").select("set_key", "first")
     return sets.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
     )

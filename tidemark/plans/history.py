@@ -17,10 +17,14 @@ from tidemark.operators.state import (
 from tidemark.operators.summary import approx_daily_distinct, batch_metrics as count_batches
 from tidemark.plans.sqltext import LOG_ASC, LOG_DESC, ROW_LIST, distinct_changes, state_of, utc_day
 from tidemark.session import new_work_dir
-from tidemark.sinks.parquet import read_current, replace_table
+from tidemark.sinks.compaction import CompactedLog
+from tidemark.sinks.parquet import publish_batches, read_current, replace_table
 from tidemark.sources.tables import read_table
 from tidemark.spec import EMP
 
+# History before 2026-02-01 00:00:00 UTC is compacted.
+COMPACT_BEFORE_MS = 1769904000000
+
 # The reporting moment of the point-in-time jobs: 2026-01-15 00:00:00 UTC.
 AS_OF_MS = 1768435200000
 
@@ -49,6 +53,19 @@ def dedupe_reloaded_batches(spark: SparkSession, root: str, target: str | None =
     return read_current(spark, target)
 
 
+def compact_event_log(spark: SparkSession, root: str, cutoff_ms: int = COMPACT_BEFORE_MS) -> DataFrame:
+    """The event log with one row per employee for all history before the cutoff.
+
+    The log is published as an event-log folder with one batch per day of loading, then compacted.
+    """
+    rows = event_log(spark, root)
+    log = CompactedLog(spark, f"{new_work_dir(spark, 'compaction')}/log", rows.schema)
+    day = F.coalesce(F.unix_date(F.to_date("ingested_at")), F.lit(0))
+    publish_batches(rows.withColumn("load_day", day), log.folder, "load", "load_day")
+    log.compact(EMP.key, cutoff_ms)
+    return log.read()
+
+
 def employee_history_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every employee with the interval it was valid for."""
     return history.history_intervals(history.distinct_changes(event_log(spark, root), EMP), EMP)
@@ -225,3 +242,9 @@ FROM (
   SELECT {utc_day()} AS day, cdc_op, emp_id, cdc_ts_ms, cdc_lsn, count(*) AS n
   FROM bronze_history GROUP BY ALL
 ) GROUP BY day, cdc_op"""
+
+COMPACT_EVENT_LOG_SQL = f"""
+SELECT bronze_id, cdc_op, cdc_ts_ms, cdc_lsn, CAST(emp_id AS INTEGER) AS emp_id, {ROW_LIST}, ingested_at
+FROM bronze_history
+QUALIFY cdc_ts_ms >= {COMPACT_BEFORE_MS} OR row_number() OVER (
+  PARTITION BY emp_id, cdc_ts_ms >= {COMPACT_BEFORE_MS} ORDER BY {LOG_DESC}) = 1"""

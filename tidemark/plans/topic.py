@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.wire import decimal_is_valid, decode_date, decode_decimal, decode_timestamp
 from tidemark.operators import audit, envelope
+from tidemark.operators.asof import as_of
 from tidemark.operators.history import most_changed
 from tidemark.operators.quality import cut_to_widths, reconcile
 from tidemark.operators.state import (
@@ -36,7 +37,7 @@ from tidemark.plans.sqltext import (
 from tidemark.plans.sqltext import topic_events as sql_topic_events
 from tidemark.session import ensure_checkpoint_dir, new_work_dir
 from tidemark.sources.tables import read_table
-from tidemark.spec import EMP, EMP_INCLUDE, EMP_TOPIC
+from tidemark.spec import EMP, EMP_AUDIT, EMP_AUDIT_TOPIC, EMP_INCLUDE, EMP_TOPIC
 
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 # Order of topic events of one key: capture time, log position, then topic position.
@@ -61,6 +62,24 @@ def topic_events(spark: SparkSession, root: str, image: str = "coalesce") -> Dat
     )
 
 
+def audit_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Actions of the audit topic with their capture time ``ts_ms``; one delivered again counts once."""
+    raw = envelope.drop_tombstones(envelope.select_topic(records(spark, root), EMP_AUDIT_TOPIC))
+    parsed = envelope.parsed_positions(envelope.spread(raw), EMP_AUDIT)
+    made = parsed.where(F.col("payload.after").isNotNull())
+    actions = envelope.decoded_events(made, EMP_AUDIT, "row").where("cdc_op = 'c'")
+    first = earliest_per_key(actions, [EMP_AUDIT.key], ["cdc_ts_ms", "offset", "partition"])
+    return first.select(*EMP_AUDIT.columns, F.col("cdc_ts_ms").alias("ts_ms"))
+
+
+def audit_actions_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every audited action with its employee's department, title and salary at that moment."""
+    events = mark_deletes(topic_events(spark, root))
+    take = ["dept_name", "designation", "salary", "is_deleted"]
+    actions = as_of(audit_actions(spark, root), events, EMP.key, "ts_ms", TOPIC_ORDER, take)
+    return actions.drop("ts_ms")
+
+
 def drop_tombstones(spark: SparkSession, root: str) -> DataFrame:
     """Every record whose value is not NULL, unchanged (repeated records stay repeated)."""
     return envelope.drop_tombstones(records(spark, root)).select(*RECORD_COLUMNS)
@@ -490,3 +509,21 @@ QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY ev DESC, cdc_ts_ms DESC
 REJECTS_DAILY_SUMMARY_SQL = f"""
 SELECT CAST("timestamp" AS DATE) AS day, reason, count(*) AS records
 FROM ({classified_records()}) WHERE reason IS NOT NULL GROUP BY ALL"""
+
+AUDIT_ACTIONS_AS_OF_SQL = f"""
+WITH actions AS (
+  SELECT * FROM (
+    SELECT CAST(json_extract_string(j, '$.payload.after.audit_id') AS BIGINT) AS audit_id,
+           CAST(json_extract_string(j, '$.payload.after.emp_id') AS INTEGER) AS emp_id,
+           json_extract_string(j, '$.payload.after.action') AS action,
+           make_timestamp(CAST(json_extract_string(j, '$.payload.after.noted_at') AS BIGINT)) AS noted_at, ts_ms
+    FROM ({classified_records("topic = 'hrcdc.public.emp_audit'")})
+    WHERE payload_ok AND has_after AND op = 'c' AND ts_ms IS NOT NULL
+  ) WHERE audit_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY ts_ms) = 1
+)
+SELECT audit_id, a.emp_id, action, noted_at, dept_name, designation, salary,
+       CASE WHEN cdc_ts_ms IS NOT NULL THEN cdc_op = 'd' END AS is_deleted
+FROM actions a LEFT JOIN ({sql_topic_events()}) e ON e.emp_id = a.emp_id AND e.cdc_ts_ms <= a.ts_ms
+QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY cdc_ts_ms DESC NULLS LAST,
+  cdc_lsn DESC NULLS LAST, "offset" DESC NULLS LAST, "partition" DESC NULLS LAST) = 1"""

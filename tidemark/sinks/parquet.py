@@ -10,6 +10,7 @@ batch that is already there is skipped and a retried micro-batch adds nothing.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +125,25 @@ def read_log(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     return read_history(spark, folder, schema)
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON file beside the tables; an existing one is never replaced."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(json.dumps(note).encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The content of a JSON file written by :func:`write_note`, or None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return json.loads(text)
+
+
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
@@ -154,6 +174,18 @@ def replace_table(df: DataFrame, folder: str) -> str:
             return target.toString()
 
 
+def publish_version(spark: SparkSession, staged: str, folder: str, after: int) -> bool:
+    """Make ``staged`` the version that follows ``after``; False if another writer was first."""
+    fs, root = _fs(spark, folder)
+    fs.mkdirs(root)
+    return _publish(spark, staged, _path(spark, folder, f"v-{after + 1:08d}"))
+
+
+def version_number(spark: SparkSession, folder: str) -> int:
+    """Number of the newest complete version of a table folder, 0 if there is none."""
+    return (_versions(spark, folder) or [0])[-1]
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version of a table folder, or None."""
     versions = _versions(spark, folder)

@@ -8,7 +8,7 @@ is written twice.  :data:`EMP` is the employee table this package ships with.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -37,6 +37,10 @@ class TableSpec:
     group_by: str | None = None
     measure: str | None = None
 
+    def widened(self, *fields: T.StructField) -> TableSpec:
+        """The same table after its source gained ``fields``: every layout has them after the old row."""
+        return replace(self, row=T.StructType([*self.row.fields, *fields]))
+
     @property
     def columns(self) -> list[str]:
         """All row columns, key first."""
@@ -173,3 +177,21 @@ EMP = TableSpec(
 # The capture topic of the employee table and the schema.table it must carry.
 EMP_TOPIC = "hrcdc.public.emp"
 EMP_INCLUDE = ("public.emp",)
+
+# The employee table since its rows name a cost center.
+EMP_WITH_COST_CENTER = EMP.widened(T.StructField("cost_center", T.StringType()))
+
+# Actions taken on employees, as another table of the same source logs them.
+EMP_AUDIT = TableSpec(
+    name="emp_audit",
+    key="audit_id",
+    row=T.StructType(
+        [
+            T.StructField("audit_id", T.LongType()),
+            T.StructField("emp_id", T.IntegerType()),
+            T.StructField("action", T.StringType()),
+            T.StructField("noted_at", T.TimestampType()),
+        ]
+    ),
+)
+EMP_AUDIT_TOPIC = "hrcdc.public.emp_audit"

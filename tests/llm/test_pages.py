@@ -29,6 +29,13 @@ def text_of(page):
         ("<p>open <b>never closed", "open never closed"),
         ("<!-- never closed <p>x", ""),
         ("</p></div>stray", "stray"),
+        ("<div class='content has-sidebar'><p>Text</div>", "Text"),
+        ("<article class='post no-comments'><p>Text</article>", "Text"),
+        ("<div id='search-results-page'><p>Text</div><div class='cookie-notice top'>ok?</div>", "Text"),
+        ("<form id=aspnet><div class=menu>Home</div><article><p>Text</article></form>", "Text"),
+        ("<form><p>Text</p><div class=site-footer>x</div></form>", "Text"),
+        ("<div>Text</div><form>Your name</form><div class=comments><article>First!</article></div>", "Text"),
+        ("<p>Text <span class='ad'><span>buy</span> cheap <span>p<span>il</span>ls</span></span> goes on", "Text goes on"),
         ("<a" * 20_000 + "<p title='" * 20_000, "<a" * 20_000 + "<p title='" * 20_000),
     ],
 )
@@ -61,6 +68,17 @@ def test_a_repeated_paragraph_inside_main_is_removed(spark):
     assert "Story number 7" in got[105] and "It ends well." in got[105]
 
 
+@pytest.mark.parametrize("size", [12, 60])
+def test_sentences_shared_by_articles_stay_and_a_notice_on_every_page_goes(spark, size):
+    shared = "<p>Released under the terms of a free licence.</p>"
+    notice = "<p>Our letter comes every week, for free.</p>"
+    page = lambda i: f"<main><p>Story number {i} is about {'word ' * 20}{i}</p>{shared if i % 2 else ''}{notice}</main>"
+    pages = [(i, f"http://a.example/news/{i}", page(i)) for i in range(size)]
+    pages += [(1000 + i, f"http://a.example/{i}", page(i).replace(notice, "")) for i in range(size)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all("letter" not in text and ("free licence" in text) == (i % 2 == 1) for i, text in got.items())
+
+
 def test_more_pages_of_a_host_bring_no_template_back(spark):
     page = lambda i: f"<p>Story number {i} is about {'word ' * 20}{i}</p>" + ("<div>Section menu</div>" if i < 10 else "")
     pages = [(i, "http://a.example/x", page(i)) for i in range(200)]

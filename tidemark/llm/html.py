@@ -6,8 +6,12 @@ the numbers: each element's subtree is hashed, Spark counts per host on how many
 the hash occurs, and subtrees found on many of them are deleted.
 
 For each subtree, pages count as different by the longest block outside it, so copies of one article
-do not turn its text into a template, and a long notice does not make short pages look the same. Inside an ``article`` or ``main`` element, a heading, list item or table cell alone
-stays, since different articles share words like "Summary"; so does a very short paragraph. Others and boxes are counted. A NULL or empty page gives an empty text; pages without a URL form a host of their own.
+do not turn its text into a template, and a long notice does not make short pages look the same.
+
+Inside an ``article`` or ``main`` element, text is an article's unless nearly every page of the site's
+section has it: sentences that articles share by chance, such as a licence line, stay. So does a heading,
+list item or table cell alone, and a very short paragraph. A form around the whole page is layout. A NULL
+or empty page gives an empty text; pages without a URL form a host of their own.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from tidemark.sources.tables import read_table
 # that more pages never bring a template back.
 MIN_PAGES = 5
 
+# Inside an article, text must also stand on this share of the pages of its section.
+SECTION_SHARE = 0.8
+
 # Inside an article, a paragraph of fewer characters, such as "Yes, of course.", repeats by chance.
 SHORT = 20
 
@@ -53,14 +60,26 @@ LISTS = frozenset("ul ol dl table".split())
 
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
-JUNK = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|masthead|"
+JUNK = (
+    r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|side-?bar|footer|masthead|"
     r"complementary|contentinfo|search|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|"
     r"subscription|sign-?up|log-?in|social|share|sharing|comments?|replies|respond|disqus|related|recommended|"
-    r"widget|pagination|pager|skip-link)(?![a-z])",
-    re.I,
+    r"widget|pagination|pager|skip-link"
+)
+# Words that may stand beside those in a name. Any other word, as in "has-sidebar", makes it another name.
+BESIDE = (
+    r"site|page|main|global|top|bottom|left|right|upper|lower|header|section|container|wrapper|wrap|inner|outer|box|block|"
+    r"bar|area|list|links?|items?|buttons?|icons?|slot|unit|form|text|content|posts?|articles?|stories|entry|"
+    r"primary|secondary|mobile|desktop|sticky|fixed|[0-9]+"
 )
-PAGE_HEADER = re.compile(r"(?<![a-z])header(?![a-z])", re.I)
+
+
+def _named(words: str) -> re.Pattern:
+    """Names made of ``words`` and those that may stand beside them."""
+    return re.compile(rf"(?:(?:{BESIDE})[-_]+)*(?:{words})(?:[-_]+(?:{words}|{BESIDE}))*", re.I)
+
+
+JUNK_NAME, HEADER_NAME = _named(JUNK), _named("header")
 
 
 @dataclass
@@ -70,7 +89,9 @@ class Node:
     first: int  # number of blocks before it
     dropped: bool
     content: bool  # is or lies in an article
+    form: bool = False  # dropped only because it is a form
     last: int = -1
+    nested: int = 0  # open elements of the same tag inside a named inline one
 
 
 @dataclass
@@ -79,15 +100,48 @@ class Page:
     blocks: list[str] = field(default_factory=list)
     owners: list[int] = field(default_factory=list)
 
+    def settle(self) -> None:
+        """Leave out the text of dropped elements.
+
+        A form that holds an article, or all that is left of the page, is layout and stays.
+        """
+        nodes = self.nodes
+        for n in reversed(nodes):
+            if n.tag in CONTENT:
+                while n.parent >= 0:
+                    n = nodes[n.parent]
+                    n.dropped &= not n.form
+        if all(self._dropped()[o] for o in self.owners):
+            for n in nodes:
+                n.dropped &= not n.form
+        dropped = self._dropped()
+        place, kept = [0], []
+        for i, owner in enumerate(self.owners):
+            kept += [] if dropped[owner] else [i]
+            place.append(len(kept))
+        self.blocks, self.owners = [self.blocks[i] for i in kept], [self.owners[i] for i in kept]
+        for n, gone in zip(nodes, dropped):
+            n.first, n.last, n.dropped = place[n.first], place[n.last], gone
+
+    def _dropped(self) -> list[bool]:
+        out: list[bool] = []
+        for n in self.nodes:
+            out.append(n.dropped or (n.parent >= 0 and out[n.parent]))
+        return out
+
     def hashes(self) -> dict[int, int]:
-        """Node to the hash of its tag and text, for all subtrees that a template may hold."""
+        """Node to the hash of its tag and text, for all subtrees that a template may hold.
+
+        Hashes inside an article are odd, others even.
+        """
         out = {}
         for i, n in enumerate(self.nodes[1:], 1):
             text = self.blocks[n.first : n.last]
             brief = n.tag in LABELS or (n.tag == "p" and sum(map(len, text)) < SHORT)
             kept = n.dropped or n.tag in CONTENT or (n.content and brief)
             if not kept and text:
-                out[i] = xxhash.xxh64_intdigest("\0".join((n.tag, *text)).encode("utf-8", "replace")) - (1 << 63)
+                hashed = xxhash.xxh64_intdigest("\0".join((n.tag, *text)).encode("utf-8", "replace")) - (1 << 63)
+                out[i] = hashed & ~1 | n.content
         return out
 
     def marks(self) -> dict[int, int | None]:
@@ -132,7 +186,7 @@ def parse(html: str | None) -> Page:
     def flush() -> None:
         text = " ".join(unescape("".join(buffer)).split())
         buffer.clear()
-        if text and not nodes[stack[-1]].dropped:
+        if text:
             page.blocks.append(text)
             page.owners.append(stack[-1])
 
@@ -156,8 +210,12 @@ def parse(html: str | None) -> Page:
             at = end.end() if end else len(html)
             continue
         named = tag in INLINE and m[3] and not m[1] and junk(tag, m[3], True)
-        if tag in INLINE and not named and not (m[1] and nodes[stack[-1]].tag == tag):
-            continue
+        above = nodes[stack[-1]]
+        if tag in INLINE and not named:
+            # Of equal inline elements in each other, only the outermost may be open here.
+            if above.tag != tag or not m[1] or above.nested:
+                above.nested += (above.tag == tag) * (-1 if m[1] else 1)
+                continue
         flush()
         if tag in VOID:
             continue
@@ -179,12 +237,14 @@ def parse(html: str | None) -> Page:
                 break
         above = nodes[stack[-1]]
         content = above.content or tag in CONTENT
-        dropped = above.dropped or tag in DROPPED or (tag == "header" and not content) or junk(tag, m[3], content)
-        nodes.append(Node(tag, stack[-1], len(page.blocks), dropped, content))
+        named = junk(tag, m[3], content)
+        dropped = named or tag in DROPPED or (tag == "header" and not content)
+        nodes.append(Node(tag, stack[-1], len(page.blocks), dropped, content, tag == "form" and not named))
         stack.append(len(nodes) - 1)
     buffer.append(html[at:])
     flush()
     close(0)
+    page.settle()
     return page
 
 
@@ -194,8 +254,8 @@ def junk(tag: str, attributes: str, content: bool) -> bool:
         return False
     if HIDDEN.search(attributes):
         return True
-    names = " ".join(NAMED.findall(attributes))
-    return bool(names and (JUNK.search(names) or (not content and PAGE_HEADER.search(names))))
+    names = " ".join(n.strip("\"'") for n in NAMED.findall(attributes)).split()
+    return any(JUNK_NAME.fullmatch(n) or (not content and HEADER_NAME.fullmatch(n)) for n in names)
 
 
 SURVEY = T.StructType().add("nodes", T.ArrayType(T.LongType())).add("marks", T.ArrayType(T.LongType()))
@@ -221,17 +281,28 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def section_of(url: Column) -> Column:
+    """The first folder of a page's path, empty for pages that lie in none."""
+    return F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^/?#]+/)", 1), F.lit(""))
+
+
 def templates(pages: DataFrame) -> DataFrame:
     """``page`` (a key of URL and page) and ``nodes``, its subtrees that belong to the host's template."""
-    seen = stored(
-        pages.select(_page_key().alias("page"), host_of(F.col("url")).alias("host"), _survey("html").alias("s")).select("page", "host", "s.*"),
-        "page-subtrees",
-    )
-    each = seen.select("page", "host", F.explode(F.arrays_zip("nodes", "marks")).alias("s"))
-    each = each.select("page", "host", F.col("s.nodes").alias("node"), F.col("s.marks").alias("mark"))
-    often = each.groupBy("host", "node").agg(F.count_distinct("mark").alias("n")).filter(F.col("n") >= MIN_PAGES)
-    often = stored(often.select("host", "node"), "site-templates")
-    return each.join(often, ["host", "node"]).groupBy("page").agg(F.collect_set("node").alias("nodes"))
+    host = host_of(F.col("url"))
+    section = F.concat(host, section_of(F.col("url")))
+    seen = pages.select(_page_key().alias("page"), host.alias("host"), section.alias("section"), _survey("html").alias("s"))
+    seen = stored(seen.select("page", "host", "section", "s.*"), "page-subtrees")
+    each = seen.select("page", "host", "section", F.explode(F.arrays_zip("nodes", "marks")).alias("s"))
+    inside = F.col("s.nodes").bitwiseAND(1) == 1
+    place = F.when(inside, F.col("section")).otherwise(F.col("host"))
+    each = each.select("page", place.alias("place"), F.col("s.nodes").alias("node"), F.col("s.marks").alias("mark"))
+    often = each.groupBy("place", "node").agg(F.count_distinct("mark").alias("n"), F.count("*").alias("held"))
+    often = stored(often.filter(F.col("n") >= MIN_PAGES), "repeated-subtrees")
+    sizes = seen.groupBy(F.col("section").alias("place")).agg(F.count("*").alias("pages"))
+    outside = often.filter("node & 1 = 0").select("place", "node")
+    within = often.filter("node & 1 = 1").join(sizes, "place").filter(F.col("held") >= SECTION_SHARE * F.col("pages"))
+    often = stored(outside.union(within.select("place", "node")), "site-templates")
+    return each.join(often, ["place", "node"]).groupBy("page").agg(F.collect_set("node").alias("nodes"))
 
 
 def _page_key() -> Column:

@@ -37,6 +37,9 @@ PERCENT = 90
 PART_SETS = 1000
 PART_GRAMS = 2_000_000
 
+# More levels than there can be, as a power of two.
+LEVELS = 128
+
 # N-grams of a fragment when common ones are counted, and pairs looked at together.
 FRAGMENT = 1024
 PAIRS = 1 << 17
@@ -78,7 +81,7 @@ def edges(percent: int) -> np.ndarray:
     """Least set size of each level. A level is wider than two similar sets can differ in size."""
     sizes = [1]
     while sizes[-1] < 1 << 40:
-        sizes.append(max(sizes[-1] * 3 // 2, sizes[-1] * 100 // percent) + 1)
+        sizes.append(max(sizes[-1] * 5 // 4, sizes[-1] * 100 // percent) + 1)
     return np.array(sizes)
 
 
@@ -91,7 +94,7 @@ def levels(size: int, percent: int) -> list[int]:
 def marks(grams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """A hash of every fragment of the set, at each of its levels.
 
-    A level has one fragment more than similar sets can differ by.
+    A level has one fragment more than similar sets can differ by. The lowest bits name the level.
     """
     out = []
     summed = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(grams))))
@@ -103,7 +106,8 @@ def marks(grams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         cuts = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
         ends = np.concatenate(([0], np.searchsorted(grams, cuts), [len(grams)]))
         place = np.arange(at << 32, (at << 32) + n, dtype=np.uint64) * MULTIPLIERS[0]
-        out.append(_mixed(summed[ends[1:]] - summed[ends[:-1]] + place))
+        hashed = _mixed(summed[ends[1:]] - summed[ends[:-1]] + place)
+        out.append(hashed & ~np.uint64(LEVELS - 1) | np.uint64(at))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -173,12 +177,15 @@ def document_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """``node`` and ``root``: sets that agree on a fragment, directly or by way of others, share a root."""
+    """``set_key`` and ``roots``: sets of a level that agree on a fragment, perhaps by way of others, share a root."""
     marked = sets.filter("set_key IS NOT NULL").select("set_key", F.explode("marks").alias("mark"))
     shared = stored(marked.groupBy("mark").count().filter("count > 1").select("mark"), "shared-fragments")
-    marked = stored(marked.join(shared, "mark"), "fragment-holders")
-    hubs = marked.groupBy("mark").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).filter("b < last")
-    return components(marked.withColumnRenamed("set_key", "a").join(hubs, "mark").select("a", "b"))
+    node = F.xxhash64("set_key", F.col("mark").bitwiseAND(LEVELS - 1))
+    marked = stored(marked.join(shared, "mark").withColumn("node", node), "fragment-holders")
+    hubs = marked.groupBy("mark").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b < last")
+    roots = components(marked.withColumnRenamed("node", "a").join(hubs, "mark").select("a", "b"))
+    places = marked.select("set_key", "node").distinct().join(roots, "node")
+    return places.groupBy("set_key").agg(F.collect_set("root").alias("roots"))
 
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
@@ -189,8 +196,7 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
 
 def near_links(docs: DataFrame, sets: DataFrame, distinct: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets whose similarity is ``percent`` or more."""
-    found = candidates(sets).withColumnRenamed("node", "set_key")
-    chosen = found.join(distinct, "set_key").select("root", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key"))
+    chosen = candidates(sets).join(distinct, "set_key").select("roots", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key"))
     chosen = stored(chosen, "candidate-texts")
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     may_hold = row_filter(chosen, "_id", "_key")
@@ -203,20 +209,19 @@ def near_links(docs: DataFrame, sets: DataFrame, distinct: DataFrame, percent: i
             grams = [ngrams(t.as_py(), known) for t in batch.column(1).cast(pa.binary())]
             columns = [
                 batch.column(0),
-                pa.array([levels(len(g), percent) for g in grams], pa.list_(pa.int32())),
                 _signed([_set_key(g) for g in grams]),
                 pa.array([g.tobytes() for g in grams], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["root", "levels", "set_key", "grams"])
+            yield pa.RecordBatch.from_arrays(columns, ["roots", "set_key", "grams"])
 
-    members = keyed.join(chosen, same).select("root", "text").mapInArrow(cut, "root long, levels array<int>, set_key long, grams binary")
-    members = stored(members, "candidate-sets").withColumn("level", F.explode("levels"))
+    members = keyed.join(chosen, same).select("roots", "text").mapInArrow(cut, "roots array<long>, set_key long, grams binary")
+    members = stored(members, "candidate-sets").withColumn("root", F.explode("roots"))
     parts = F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum(F.octet_length("grams")) / (8 * PART_GRAMS)))
-    groups = members.groupBy("root", "level").agg(parts.cast("int").alias("parts"), F.count("*").alias("n"))
+    groups = members.groupBy("root").agg(parts.cast("int").alias("parts"), F.count("*").alias("n"))
     groups = stored(groups.filter("n > 1").drop("n"), "candidate-groups")
     own, n = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"), F.col("parts")
     pairs = F.transform(F.sequence(F.lit(0), n - 1), lambda other: F.least(own, other) * n + F.greatest(own, other))
-    work = members.join(groups, ["root", "level"]).withColumn("pair", F.explode(pairs))
+    work = members.join(groups, "root").withColumn("pair", F.explode(pairs))
 
     def link(group: pa.Table) -> pa.Table:
         keys = group["set_key"].to_numpy()
@@ -225,7 +230,7 @@ def near_links(docs: DataFrame, sets: DataFrame, distinct: DataFrame, percent: i
         linked = np.flatnonzero(label != np.arange(len(keys)))
         return pa.table({"a": keys[linked], "b": keys[label[linked]]})
 
-    return work.groupBy("root", "level", "pair").applyInArrow(link, "a long, b long")
+    return work.groupBy("root", "pair").applyInArrow(link, "a long, b long")
 
 
 def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

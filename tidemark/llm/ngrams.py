@@ -4,25 +4,23 @@ Counts of words and of word pairs are tables spread over the cluster. Good-Turin
 some probability from seen pairs; each context gives what it has left to the words not seen after
 it, in proportion to their own probability, so every distribution adds up to exactly one.
 
-All words are counted and scored by their own count. Pairs are counted between the words of a
-vocabulary, the most common ``VOCABULARY`` words, however rare the pair is; a word outside it backs
-off. So the driver and each task hold a few numbers for each word of the vocabulary, and the table
-of pairs grows with the corpus.
+Every word and every pair of the training texts counts, however rare. The ``SENT_WORDS`` most common
+words and ``SENT_PAIRS`` most common pairs are also sent to every task. That decides where a value is
+looked up and never what it is: all other words, contexts and pairs come from tables, by joins.
 
 A text's score is the sum of its words' back-off scores and, for each seen pair, the pair's gain
-over that. The most common pairs' gains go to every task. All other pairs and words that a text
-holds are looked up by one join with the full tables.
+over that.
 
 A NULL or empty text consists of the end token. Without training documents every word is unknown.
+Repeated rows count, and are scored, as often as they occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +31,16 @@ from tidemark.llm.common import stored
 from tidemark.llm.language import held_out
 from tidemark.sources.tables import read_table
 
-VOCABULARY = 1_000_000
-
-# So many pairs at most are sent to every task. It decides where a pair is looked up, not its score.
+# So many words and pairs at most are sent to every task.
+SENT_WORDS = 1_000_000
 SENT_PAIRS = 4_000_000
 
 # Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
 
+# Texts are read together until they have so many words, which bounds a task's memory.
+PIECE = 1_000_000
+
 
 def _hash(word: bytes) -> int:
     """63 bits, so that an id is never negative."""
@@ -59,6 +59,23 @@ def word_ids(text: str | None) -> np.ndarray:
     return (hashes >> np.uint64(1)).view(np.int64)
 
 
+def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word ids of several texts in a row, and the place where each text starts."""
+    held, size = [], 0
+    for text in texts:
+        held.append(word_ids(text.as_py()))
+        size += len(held[-1])
+        if size >= PIECE:
+            yield _joined(held)
+            held, size = [], 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
+
+
 def discounts(of_counts: dict[int, int]) -> np.ndarray:
     """Factor for each count: Good-Turing's expected count over the count; the last is for all higher ones."""
     out = np.ones(DISCOUNTED + 2)
@@ -75,19 +92,32 @@ def _factor(d: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
+    """What every task knows. A word's code is its place in ``words`` or, if it is not there, the
+    complement of its id; the place after the last word stands for the start of a text."""
+
     tokens: int
     types: int
     word_discounts: np.ndarray
     unknown: float  # probability of a word that training lacks
-    words: np.ndarray  # the vocabulary, sorted
-    counts: np.ndarray
+    words: np.ndarray  # sorted ids
+    counts: np.ndarray  # by place; the last, 0, is for all other words
     pair_discounts: np.ndarray
-    # By context; the last stands for the start of a text.
-    share_log: np.ndarray  # log10 of what one discounted count of a pair is worth
+    # By place of the context.
+    link_log: np.ndarray  # log10 of what one discounted count of a pair is worth, over the back-off weight
     backoff_log: np.ndarray
-    pairs: np.ndarray  # places of both words in one integer, sorted
+    pairs: np.ndarray  # sorted keys
     gains: np.ndarray
 
+    def codes(self, ids: np.ndarray) -> np.ndarray:
+        places = find(self.words, ids)
+        return np.where(places >= 0, places, ~ids)
+
+    def before(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The code before each one, in texts that begin at ``starts``."""
+        out = np.roll(codes, 1)
+        out[starts] = len(self.words)
+        return out
+
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         known = _factor(self.word_discounts, counts) * counts / max(1, self.tokens)
         return np.where(counts > 0, known, self.unknown)
@@ -95,11 +125,20 @@ class Model:
     def base_log(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
-    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    def context_logs(self, total: np.ndarray, seen: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``link_log`` and ``backoff_log`` of contexts that occur ``total`` times.
+
+        ``seen`` adds up the discounted counts of the words after them, ``lower`` those words' own probability.
+        """
+        total = np.maximum(total, 1).astype(float)
+        # A context whose words are all kept at full count still leaves room for one more token.
+        share = np.minimum(1 / total, total / (total + 1) / np.maximum(seen, 1e-300))
+        backoff = np.log10((1 - seen * share) / np.maximum(1 - lower, 1e-12))
+        return np.log10(share) - backoff, backoff
+
+    def gain(self, n: np.ndarray, link_log: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """log10 of a seen pair's probability over what backing off would give."""
-        first, second = pairs >> 32, pairs & 0xFFFFFFFF
-        seen = np.log10(_factor(self.pair_discounts, n) * n) + self.share_log[first]
-        return seen - self.backoff_log[first] - np.log10(self.word_probability(self.counts[second]))
+        return np.log10(_factor(self.pair_discounts, n) * n) + link_log - np.log10(lower)
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -113,23 +152,45 @@ def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def pair_keys(places: np.ndarray, start: int) -> np.ndarray:
-    """Each token with the one before it, -1 where the vocabulary lacks either; ``start`` precedes the first."""
-    before = np.concatenate(([start], places[:-1]))
-    return np.where((before >= 0) & (places >= 0), before << 32 | places, -1)
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One integer for each pair of codes: both places, or a negative hash if either word has none."""
+    # The added 1 keeps a pair with place 0 apart from its second word alone.
+    hashed = (first + 1) * np.int64(0x1E3779B97F4A7C15) + second | np.iinfo(np.int64).min
+    return np.where((first >= 0) & (second >= 0), first << 32 | second, hashed)
 
 
-def _counted(docs: DataFrame, keys: Callable[[str | None], np.ndarray]) -> DataFrame:
-    """``key`` and ``n`` over all texts; each task adds up its own before the shuffle."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``key`` (a word's id) and ``n`` over all texts; each task adds up its own before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys(text.as_py()) for text in batch.column(0)]
-            if found:
-                key, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+            for ids, _ in pieces(batch.column(0)):
+                yield _batch(("key", "n"), *np.unique(ids, return_counts=True))
+
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def pair_counts(texts: DataFrame, model: Model) -> DataFrame:
+    """``first``, ``second`` (codes) and ``n`` of every pair, the start of a text included."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for ids, starts in pieces(batch.column(0)):
+                second = model.codes(ids)
+                first = model.before(second, starts)
+                order = np.argsort(pair_keys(first, second))
+                first, second = first[order], second[order]
+                new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
+                yield _batch(("first", "second", "n"), first[new], second[new], np.diff(np.append(new, len(first))))
 
-    return docs.mapInArrow(run, "key long, n long").filter("key != -1").groupBy("key").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(run, "first long, second long, n long")
+    return found.groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def _batch(names: tuple[str, ...], *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], list(names))
 
 
 def _of_counts(table: DataFrame) -> dict[int, int]:
@@ -137,13 +198,6 @@ def _of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in rows}
 
 
-def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.select("key", "n").toArrow()
-    key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-    order = np.argsort(key)
-    return key[order], n[order]
-
-
 def least_count(table: DataFrame, most: int) -> int:
     """A count that at most ``most`` rows of ``table`` reach: the least one, or from 64 on a power of two."""
     power = F.pow(F.lit(2), F.length(F.bin("n")) - 1).cast("long")
@@ -160,14 +214,15 @@ def least_count(table: DataFrame, most: int) -> int:
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model of all ``docs`` (``text``), and the table of what it does not hold itself.
 
-    The table has the count ``n`` of each rarer pair and of each rarer word, whose ``key`` is the
-    complement of its id.
+    The table has ``key``, a word's code or a pair's key, a word's count ``n`` (0 for pairs) and
+    what it adds to a score (``more``).
     """
     texts = docs.select("text")
-    table = stored(_counted(texts, word_ids), "word-counts")
-    tokens, types = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = least_count(table, VOCABULARY)
-    words, counts = _sorted(table.filter(F.col("n") >= least))
+    table = stored(word_counts(texts), "word-counts")
+    ends = F.sum(F.when(F.col("key") == int(END[0]), F.col("n")))
+    tokens, types, starts = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(ends, F.lit(0))).first()
+    least = least_count(table, SENT_WORDS)
+    common = table.filter(F.col("n") >= least).toArrow().sort_by("key")
     of_words = _of_counts(table)
     d = discounts(of_words)
     lost = sum(n * r * (1 - d[r]) for r, n in of_words.items() if r <= DISCOUNTED)
@@ -176,50 +231,89 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     if tokens and unknown < 0.5 / tokens:
         unknown = 0.5 / (tokens + 0.5)
         d = d * (1 - unknown) / (1 - lost / tokens)
-    model = Model(tokens, types, d, unknown, words, counts, *[np.empty(0)] * 5)
+    none = np.empty(0, np.int64)
+    counts = np.append(common["n"].to_numpy(), 0)
+    model = Model(tokens, types, d, unknown, common["key"].to_numpy(), counts, none, none, none, none, none)
+    pairs = stored(pair_counts(texts, model), "pair-counts")
+    model.pair_discounts = discounts(_of_counts(pairs))
+    rare = table.filter(F.col("n") < least).select(F.bitwise_not("key").alias("word"), "n")
+    return model, _look_up_table(model, pairs, rare, starts)
+
+
+def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int) -> DataFrame:
+    """Weigh all contexts, give the model those of its own words and its pairs, and return the rest."""
+    # Only words that the model lacks are joined, so no common word becomes a join key.
+    apart = pairs.filter("second < 0").join(rare.select(F.col("word").alias("second"), F.col("n").alias("n_second")), "second")
+    apart = stored(apart.select("first", "second", "n", "n_second"), "pairs-of-rare-words")
+    pairs = pairs.filter("second >= 0").withColumn("n_second", F.lit(0).cast("long")).union(apart)
+
+    contexts = stored(_context_sums(model, pairs), "contexts")
+    own = contexts.filter("first >= 0").toArrow()
+    seen, lower = np.zeros(len(model.counts)), np.zeros(len(model.counts))
+    seen[own["first"].to_numpy()], lower[own["first"].to_numpy()] = own["seen"].to_numpy(), own["lower"].to_numpy()
+    # Every text has one end, so as many texts start.
+    model.link_log, model.backoff_log = model.context_logs(np.append(model.counts[:-1], starts), seen, lower)
+
+    shared = pairs.sparkSession.sparkContext.broadcast(model)
+
+    def word_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            word, n, seen, lower = (c.to_numpy() for c in batch.columns)
+            link, backoff = model.context_logs(n, seen, lower)
+            more = np.log10(model.word_probability(n) / model.unknown) + backoff
+            yield _batch(("key", "n", "more", "link"), word, n, more, link)
 
-    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
+    def pair_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            first, second, n, n_second, link = (c.to_numpy() for c in batch.columns)
+            link = np.where(first >= 0, model.link_log[np.maximum(first, 0)], link)
+            more = model.gain(n, link, _lower(model, second, n_second))
+            yield _batch(("key", "n", "more"), pair_keys(first, second), np.zeros_like(n), more)
+
+    sums = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("seen", "lower")]
+    words = rare.join(contexts.withColumnRenamed("first", "word"), "word", "left").select("word", "n", *sums)
+    words = stored(words.mapInArrow(word_values, "key long, n long, more double, link double"), "rare-words")
+    links = words.select(F.col("key").alias("first"), "link")
+    linked = pairs.filter("first >= 0").withColumn("link", F.lit(0.0)).union(
+        pairs.filter("first < 0").join(links, "first").select(*pairs.columns, "link")
+    )
+    common = pairs.filter("first >= 0 AND second >= 0")
+    sent = (F.col("first") >= 0) & (F.col("second") >= 0) & (F.col("n") >= least_count(common, SENT_PAIRS))
+    values = "key long, n long, more double"
+    held = linked.filter(sent).mapInArrow(pair_values, values).select("key", "more").toArrow().sort_by("key")
+    model.pairs, model.gains = held["key"].to_numpy(), held["more"].to_numpy()
+    return words.drop("link").union(linked.filter(~sent).mapInArrow(pair_values, values))
 
-    def pairs_of(text: str | None) -> np.ndarray:
-        return pair_keys(find(vocabulary.value, word_ids(text)), len(vocabulary.value))
 
-    pairs = stored(_counted(texts, pairs_of), "pair-counts")
-    _normalise(model, pairs)
-    sent = least_count(pairs, SENT_PAIRS)
-    rarer = table.filter(F.col("n") < least).select(F.bitwise_not("key").alias("key"), "n")
-    lookup = rarer.union(pairs.filter(F.col("n") < sent))
-    keys, n = _sorted(pairs.filter(F.col("n") >= sent))
-    return replace(model, pairs=keys, gains=model.gain(keys, n)), lookup
+def _lower(model: Model, second: np.ndarray, n_second: np.ndarray) -> np.ndarray:
+    """The second words' own probability; ``n_second`` counts those that the model lacks."""
+    return model.word_probability(np.where(second >= 0, model.counts[np.maximum(second, 0)], n_second))
 
 
-def _normalise(model: Model, pairs: DataFrame) -> None:
-    """Set the discounts of pairs and the weights of every context."""
-    d = model.pair_discounts = discounts(_of_counts(pairs))
-    size = len(model.words) + 1
-    own = pairs.sparkSession.sparkContext.broadcast(model.word_probability(model.counts))
+def _context_sums(model: Model, pairs: DataFrame) -> DataFrame:
+    """``first``, ``seen`` and ``lower`` of every context; each task adds up the model's own words."""
+    shared = pairs.sparkSession.sparkContext.broadcast(model)
+    names = ("first", "seen", "lower")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, lower = np.zeros(size), np.zeros(size)
+        model = shared.value
+        sums = np.zeros((2, len(model.counts)))
         for batch in batches:
-            key, n = (c.to_numpy() for c in batch.columns)
-            np.add.at(seen, key >> 32, _factor(d, n) * n)
-            np.add.at(lower, key >> 32, own.value[key & 0xFFFFFFFF])
-        used = np.flatnonzero(seen)
+            first, second, n, n_second = (c.to_numpy() for c in batch.columns)
+            seen, lower = _factor(model.pair_discounts, n) * n, _lower(model, second, n_second)
+            own = first >= 0
+            np.add.at(sums[0], first[own], seen[own])
+            np.add.at(sums[1], first[own], lower[own])
+            yield _batch(names, first[~own], seen[~own], lower[~own])
+        used = np.flatnonzero(sums[0])
         for at in range(0, len(used), 100_000):
             part = used[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, seen[part], lower[part])], ["first", "seen", "lower"])
+            yield _batch(names, part, *sums[:, part])
 
     sums = pairs.mapInArrow(add, "first long, seen double, lower double").groupBy("first")
-    rows = sums.agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow()
-    seen, lower = np.zeros(size), np.zeros(size)
-    seen[rows["first"].to_numpy()], lower[rows["first"].to_numpy()] = rows["seen"].to_numpy(), rows["lower"].to_numpy()
-    # Every text has one end, so as many texts start.
-    ends = model.counts[find(model.words, END)] if len(model.words) else np.ones(1)
-    total = np.concatenate((model.counts, ends)).astype(float)
-    # A context whose words are all kept at full count still leaves room for one more token.
-    share = np.minimum(1 / total, 1 / (total + 1) * total / np.maximum(seen, 1e-300))
-    model.share_log = np.log10(share)
-    model.backoff_log = np.log10((1 - seen * share) / np.maximum(1 - lower, 1e-12))
+    return sums.agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower"))
 
 
 SCORED = (
@@ -232,47 +326,40 @@ SCORED = (
 )
 
 
-def evaluate(model: Model, text: str | None) -> tuple[int, int, float, float, np.ndarray]:
-    """Counts and scores as if training lacked all that the model does not hold, and the keys of that."""
-    ids = word_ids(text)
-    places = find(model.words, ids)
-    keys = pair_keys(places, len(model.words))
+def evaluate(model: Model, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each text's counts and scores as if training lacked all that the model does not hold, and the keys of that."""
+    codes = model.codes(ids)
+    before = model.before(codes, starts)
+    keys = pair_keys(before, codes)
     at = find(model.pairs, keys)
-    counts = np.where(places >= 0, model.counts[places], 0) if len(model.words) else np.zeros(len(ids), int)
-    context = np.concatenate(([len(model.words)], places[:-1]))
-    score = np.log10(model.word_probability(counts)).sum() + model.backoff_log[context[context >= 0]].sum()
-    score += model.gains[at[at >= 0]].sum()
-    rest = np.concatenate((~ids[places < 0], keys[(at < 0) & (keys >= 0)]))
-    return len(ids), int((places >= 0).sum()), float(model.base_log(counts).sum()), float(score), rest
+    counts = model.counts[np.maximum(codes, -1)]
+    value = np.log10(model.word_probability(counts)) + np.append(model.backoff_log, 0)[np.maximum(before, -1)]
+    value += np.append(model.gains, 0)[at]
+    open_ = np.stack((codes < 0, at < 0), axis=1)
+    rest = np.stack((codes, keys), axis=1)[open_]
+    total = lambda x: np.add.reduceat(x, starts)
+    ends = np.append(0, np.cumsum(total(open_.sum(axis=1)))).astype(np.int32)
+    known = total((codes >= 0).astype(np.int64))
+    columns = [total(np.ones_like(codes)), known, total(model.base_log(counts)), total(value)]
+    return pa.StructArray.from_arrays([*map(pa.array, columns), pa.ListArray.from_arrays(ends, rest)], SCORED.names)
 
 
 def score(docs: DataFrame, model: Model, lookup: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with token counts and log10 probabilities."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(SCORED)
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([evaluate(shared.value, t) for t in texts], columns=SCORED.names)
+    @F.arrow_udf(SCORED)
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([evaluate(shared.value, *piece) for piece in pieces(texts)])
 
     own = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*own).alias("own"), scored("text").alias("s"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-
-    def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a known word adds to the scores of an unknown one, and a seen pair to backing off."""
-        model = shared.value
-        for batch in batches:
-            row, key, n = (c.to_numpy() for c in batch.columns)
-            word = key < 0
-            base = np.where(word, np.log10(2 * n + 1), 0.0)
-            more = np.log10(model.word_probability(n) / model.unknown)
-            more[~word] = model.gain(key[~word], n[~word])
-            columns = [batch.column(0), *map(pa.array, (word.astype(np.int64), base, more))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "known", "base", "more"])
-
-    held = rows.select("row", F.explode("s.open").alias("key")).join(lookup, "key").select("row", "key", "n")
-    found = held.mapInArrow(worth, "row long, known long, base double, more double").groupBy("row")
-    found = found.agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
+    found = rows.select("row", F.explode("s.open").alias("key")).join(lookup, "key").groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("known"),
+        F.sum(F.log10(2 * F.col("n") + 1)).alias("base"),  # nothing for pairs
+        F.sum("more").alias("more"),
+    )
     add = lambda a, b: F.col(f"s.{a}") + F.coalesce(b, F.lit(0))
     return rows.join(found, "row", "left").select(
         "own.*",

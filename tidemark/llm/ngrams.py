@@ -247,10 +247,14 @@ def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int)
     apart = stored(apart.select("first", "second", "n", "n_second"), "pairs-of-rare-words")
     pairs = pairs.filter("second >= 0").withColumn("n_second", F.lit(0).cast("long")).union(apart)
 
-    contexts = stored(_context_sums(model, pairs), "contexts")
-    own = contexts.filter("first >= 0").toArrow()
+    # One shuffle brings a rare word's count and what follows it together.
+    zero = F.lit(0.0)
+    parts = _context_sums(model, pairs).select(F.col("first").alias("word"), F.lit(0).cast("long").alias("n"), "seen", "lower")
+    parts = parts.union(rare.select("word", "n", zero, zero))
+    contexts = stored(parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "seen", "lower"))), "contexts")
+    own = contexts.filter("word >= 0").toArrow()
     seen, lower = np.zeros(len(model.counts)), np.zeros(len(model.counts))
-    seen[own["first"].to_numpy()], lower[own["first"].to_numpy()] = own["seen"].to_numpy(), own["lower"].to_numpy()
+    seen[own["word"].to_numpy()], lower[own["word"].to_numpy()] = own["seen"].to_numpy(), own["lower"].to_numpy()
     # Every text has one end, so as many texts start.
     model.link_log, model.backoff_log = model.context_logs(np.append(model.counts[:-1], starts), seen, lower)
 
@@ -272,9 +276,7 @@ def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int)
             more = model.gain(n, link, _lower(model, second, n_second))
             yield _batch(("key", "n", "more"), pair_keys(first, second), np.zeros_like(n), more)
 
-    sums = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("seen", "lower")]
-    words = rare.join(contexts.withColumnRenamed("first", "word"), "word", "left").select("word", "n", *sums)
-    words = stored(words.mapInArrow(word_values, "key long, n long, more double, link double"), "rare-words")
+    words = contexts.filter("word < 0").mapInArrow(word_values, "key long, n long, more double, link double")
     links = words.select(F.col("key").alias("first"), "link")
     linked = pairs.filter("first >= 0").withColumn("link", F.lit(0.0)).union(
         pairs.filter("first < 0").join(links, "first").select(*pairs.columns, "link")
@@ -293,7 +295,7 @@ def _lower(model: Model, second: np.ndarray, n_second: np.ndarray) -> np.ndarray
 
 
 def _context_sums(model: Model, pairs: DataFrame) -> DataFrame:
-    """``first``, ``seen`` and ``lower`` of every context; each task adds up the model's own words."""
+    """Parts of ``seen`` and ``lower`` by ``first``; each task adds up the model's own words."""
     shared = pairs.sparkSession.sparkContext.broadcast(model)
     names = ("first", "seen", "lower")
 
@@ -312,8 +314,7 @@ def _context_sums(model: Model, pairs: DataFrame) -> DataFrame:
             part = used[at : at + 100_000]
             yield _batch(names, part, *sums[:, part])
 
-    sums = pairs.mapInArrow(add, "first long, seen double, lower double").groupBy("first")
-    return sums.agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower"))
+    return pairs.mapInArrow(add, "first long, seen double, lower double")
 
 
 SCORED = (

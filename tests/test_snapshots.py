@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from tidemark.operators.state import live_rows, merge_batch, to_state
-from tidemark.plans.exports import exports
-from tidemark.sources.snapshots import diff_changes, snapshot_changes
+from tidemark.operators.state import current_state, live_rows, merge_batch, to_state
+from tidemark.plans.exports import RECOVERY_EXPORT, RECOVERY_TS_MS, exports, recover_lost_changes
+from tidemark.plans.history import event_log
+from tidemark.sinks.parquet import read_current, read_log
+from tidemark.sources.snapshots import corrective_events, diff_changes, snapshot_changes
 from tidemark.spec import EMP
 
 
@@ -35,3 +37,15 @@ def test_snapshot_events_are_reads_of_every_distinct_row(spark):
     events = snapshot_changes(day, EMP, 1772323200000, 0)
     assert {r.cdc_op for r in events.select("cdc_op").distinct().collect()} == {"r"}
     assert events.count() == day.dropDuplicates().count()
+
+
+def test_recovered_state_equals_the_export_and_needs_no_second_run(spark, tmp_path):
+    root, target = data_dir("sf0.001"), str(tmp_path)
+    assert recover_lost_changes(spark, root, target).count() > 0
+    state = read_current(spark, f"{target}/state")
+    export = exports(spark, root).where(f"export_date = DATE '{RECOVERY_EXPORT}'")
+    assert corrective_events(state, export, EMP, RECOVERY_TS_MS).count() == 0
+    # The log with the appended events rebuilds the same state.
+    log = event_log(spark, root).unionByName(read_log(spark, f"{target}/events"), allowMissingColumns=True)
+    assert current_state(log, EMP).exceptAll(state).count() == 0
+    assert read_current(spark, f"{target}/summary").agg({"headcount": "sum"}).first()[0] == export.distinct().count()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,3 +104,24 @@ def test_a_record_value_is_one_json_object(spark):
     got = parse_envelope(raw, EMP).collect()
     assert {bytes(r.value).decode(): r.reason for r in got} == want
     assert all((r.payload is None) == (r.reason in ("not_json", "no_payload")) for r in got)
+
+
+def test_numbers_and_objects_are_not_text(spark):
+    def value(op="u", **after):
+        row = {"emp_id": 1, "first_name": " Ann ", "salary": "MDk="} | after
+        return json.dumps({"payload": {"after": row, "op": op, "ts_ms": 5, "source": {"table": 7}}})
+
+    cases = [
+        (value(), None, " Ann ", "u"),
+        (value(salary=None), None, " Ann ", "u"),
+        (value(first_name=12), None, None, "u"),
+        (value(first_name={"a": "b"}), None, None, "u"),
+        (value(first_name="12"), None, "12", "u"),
+        (value(salary=1234), "bad_salary", " Ann ", "u"),
+        (value(salary=[]), "bad_salary", " Ann ", "u"),
+        (value(op=5), "bad_op", " Ann ", None),
+    ]
+    rows = [(n, bytearray(case[0].encode())) for n, case in enumerate(cases)]
+    got = parse_envelope(spark.createDataFrame(rows, "offset int, value binary"), EMP).orderBy("offset").collect()
+    assert [(r.reason, r.payload.after.first_name, r.payload.op) for r in got] == [case[1:] for case in cases]
+    assert all(r.payload.source.table is None for r in got)

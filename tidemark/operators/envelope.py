@@ -73,6 +73,33 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
     return T.StructType([T.StructField("payload", payload)])
 
 
+def _loose(schema: T.DataType) -> T.DataType:
+    """``schema`` with its text members left open, since a JSON number would be read as text."""
+    if isinstance(schema, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in schema])
+    return T.VariantType() if isinstance(schema, T.StringType) else schema
+
+
+# Stands for a decimal that came as a number or an object; it never decodes.
+UNREADABLE = "\0"
+
+
+def _strict(value: Column, schema: T.DataType, decimals: Sequence[str], name: str = "") -> Column:
+    """``value`` of the loose schema with text only where the JSON holds a string, else NULL.
+
+    Members named in ``decimals`` become :data:`UNREADABLE` instead, so that the record is
+    rejected and no amount is lost.
+    """
+    if isinstance(schema, T.StructType):
+        members = F.struct(*(_strict(value[f.name], f.dataType, decimals, f.name).alias(f.name) for f in schema))
+        return F.when(value.isNotNull(), members)
+    if isinstance(schema, T.StringType):
+        kind = F.schema_of_variant(value)
+        text = F.when(kind == "STRING", F.variant_get(value, "$", "string"))
+        return text.when(kind != "VOID", F.lit(UNREADABLE)) if name in decimals else text
+    return value
+
+
 def select_topic(raw: DataFrame, topic: str | Sequence[str]) -> DataFrame:
     """Keep the records of one topic (or several)."""
     topics = [topic] if isinstance(topic, str) else list(topic)
@@ -104,8 +131,10 @@ def parse_envelope(raw: DataFrame, spec: TableSpec) -> DataFrame:
     text = value_text()
     # Parsed as a list of one, since text after a single object would be ignored.
     listed = F.concat(F.lit("["), text, F.lit("]"))
+    schema = envelope_schema(spec)
+    envelopes = F.from_json(listed, T.ArrayType(_loose(schema)))
     parsed = raw.withColumn("_utf8", F.is_valid_utf8(text)).withColumn(
-        "_env", F.from_json(listed, T.ArrayType(envelope_schema(spec)))
+        "_env", F.transform(envelopes, lambda e: _strict(e, schema, _decimal_names(spec)))
     )
     parsed = parsed.withColumn("_one", F.col("_utf8") & (F.size("_env") == 1))
     parsed = parsed.withColumn("payload", F.when(F.col("_one"), F.get("_env", F.lit(0))["payload"]))

@@ -6,6 +6,7 @@ group costs one partial row per map task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.rows import mean_2dp
+from tidemark.operators.sequence import time_bucket, with_next
 from tidemark.operators.state import LOG_ORDER, is_delete, latest_per_key
 from tidemark.spec import TableSpec
 
@@ -68,6 +70,48 @@ def daily_summary(
     return summarize(spread, spec, by=["day"])
 
 
+def monthly_turnover(log: DataFrame, spec: TableSpec, months: Sequence[dt.date], bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per month (given by its first day, UTC) and group: average headcount and payroll, and leavers.
+
+    Every version of a key adds the milliseconds that it was live in each month, so averages
+    cover all moments and not a sample of days.  A NULL measure adds nothing to the payroll.
+    A key that left a group twice in a month counts once.  Groups that were empty all month
+    and lost nobody have no row.
+    """
+    key, group, measure, at = spec.key, spec.group_by, spec.measure, F.col("cdc_ts_ms")
+    spans = [(m, _utc_ms(m), _utc_ms((m + dt.timedelta(days=31)).replace(day=1))) for m in months]
+    month = F.explode(
+        F.array(*(F.struct(F.lit(m).alias("first"), F.lit(a).alias("start"), F.lit(b).alias("end")) for m, a, b in spans))
+    )
+    rows = log.select(key, group, measure, "cdc_op", *LOG_ORDER)
+    versions = with_next(rows, [key], LOG_ORDER, ["cdc_ts_ms"], time_bucket("cdc_ts_ms", bucket_ms))
+    live = versions.where(~is_delete(F.col("cdc_op"))).withColumn("m", month)
+    until = F.least(F.coalesce("next_cdc_ts_ms", "m.end"), "m.end")
+    held = live.withColumn("ms", until - F.greatest(at, F.col("m.start"))).where("ms > 0")
+    pay = F.coalesce(F.col(measure), F.lit(0)) * F.col("ms").cast("decimal(13,0)")
+    staff = held.groupBy(F.col("m.first").alias("month"), group).agg(F.sum("ms").alias("ms"), F.sum(pay).alias("pay"))
+    left = rows.where(is_delete(F.col("cdc_op"))).withColumn("m", month)
+    left = left.where((at >= F.col("m.start")) & (at < F.col("m.end"))).select(F.col("m.first").alias("month"), group, key)
+    left = left.distinct().groupBy("month", group).agg(F.count("*").alias("leavers"))
+    both = staff.unionByName(left, allowMissingColumns=True).groupBy("month", group)
+    sums = both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("ms", "pay", "leavers")))
+    next_month = F.add_months("month", 1)
+    length = F.datediff(next_month, "month") * F.lit(86_400_000.0)
+    staff_avg = F.col("ms") / length
+    return sums.select(
+        "month",
+        group,
+        staff_avg.alias("avg_headcount"),
+        (F.col("pay").cast("double") / length).alias("avg_payroll"),
+        "leavers",
+        F.when(F.col("ms") > 0, F.col("leavers") / staff_avg).alias("turnover"),
+    )
+
+
+def _utc_ms(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days * 86_400_000
+
+
 def batch_metrics(
     log: DataFrame, spec: TableSpec, batch: str = "ingested_at", order: Sequence[str] = LOG_ORDER
 ) -> DataFrame:

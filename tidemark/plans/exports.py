@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.quality import constraint_violations, split_valid
-from tidemark.plans.sqltext import ROW, ROW_LIST, differs
+from tidemark.operators.state import current_state, latest_per_key, live_rows, to_state
+from tidemark.operators.summary import summarize
+from tidemark.plans.history import event_log
+from tidemark.plans.sqltext import ROW, ROW_LIST, differs, state_of
 from tidemark.session import new_work_dir
-from tidemark.sinks.parquet import read_current, replace_table
-from tidemark.sources.snapshots import consecutive_diffs, snapshot_changes
+from tidemark.sinks.parquet import publish_batch, read_current, read_log, replace_table
+from tidemark.sources.snapshots import consecutive_diffs, corrective_events, snapshot_changes
 from tidemark.sources.tables import read_table
 from tidemark.spec import EMP
 
@@ -19,6 +22,10 @@ SNAPSHOT_EXPORT = "2026-03-01"
 SNAPSHOT_TS_MS = 1772323200000
 SNAPSHOT_LSN = 0
 
+# The export that lost changes are recovered from, and its time (00:00 UTC).
+RECOVERY_EXPORT = "2026-04-30"
+RECOVERY_TS_MS = 1777507200000
+
 
 def exports(spark: SparkSession, root: str) -> DataFrame:
     """The nightly full exports of the source table, all dates."""
@@ -57,6 +64,24 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return diffs.withColumn(EMP.key, F.col(EMP.key).cast(EMP.type_of(EMP.key)))
 
 
+def recover_lost_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Events that repair the warehouse after lost changes, from the latest full export.
+
+    They are appended to the event log ``<target>/events``.  The repaired state and department
+    summary become new versions of ``<target>/state`` and ``<target>/summary``.
+    """
+    state = current_state(event_log(spark, root), EMP)
+    export = exports(spark, root).where(F.col("export_date") == F.lit(RECOVERY_EXPORT).cast("date"))
+    target = target or new_work_dir(spark, "recovery")
+    publish_batch(corrective_events(state, export, EMP, RECOVERY_TS_MS), f"{target}/events", "recovery", 0)
+    events = read_log(spark, f"{target}/events", EMP.event_schema)
+    # One row per employee and correction, so the log is not read again.
+    repaired = latest_per_key(state.unionByName(to_state(events, EMP)), [EMP.key], ["cdc_ts_ms"])
+    replace_table(repaired, f"{target}/state")
+    replace_table(summarize(live_rows(read_current(spark, f"{target}/state")), EMP), f"{target}/summary")
+    return events.drop("cdc_lsn")
+
+
 INITIAL_SNAPSHOT_SQL = f"""
 SELECT DISTINCT 'r' AS cdc_op, CAST({SNAPSHOT_TS_MS} AS BIGINT) AS cdc_ts_ms,
        CAST({SNAPSHOT_LSN} AS BIGINT) AS cdc_lsn, CAST(emp_id AS INTEGER) AS emp_id, {ROW_LIST}
@@ -97,3 +122,12 @@ CONSTRAINT_REJECTS_SQL = (
     )
     + "\n)"
 )
+
+RECOVER_LOST_CHANGES_SQL = f"""
+WITH s AS (SELECT * FROM ({state_of()}) WHERE NOT is_deleted),
+e AS (SELECT DISTINCT * FROM emp_exports WHERE export_date = DATE '{RECOVERY_EXPORT}')
+SELECT CASE WHEN s.emp_id IS NULL THEN 'c' WHEN e.emp_id IS NULL THEN 'd' ELSE 'u' END AS cdc_op,
+       CAST({RECOVERY_TS_MS} AS BIGINT) AS cdc_ts_ms, CAST(coalesce(e.emp_id, s.emp_id) AS INTEGER) AS emp_id,
+       {", ".join(f"CASE WHEN e.emp_id IS NULL THEN s.{c} ELSE e.{c} END AS {c}" for c in ROW)}
+FROM s FULL OUTER JOIN e ON s.emp_id = e.emp_id
+WHERE s.emp_id IS NULL OR e.emp_id IS NULL OR {differs('s', 'e', ROW)}"""

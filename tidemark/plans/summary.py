@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import state as st
 from tidemark.operators import summary as sm
 from tidemark.plans.history import AS_OF_MS, event_log
-from tidemark.plans.sqltext import LOG_DESC, state_of, summary_over, utc_day
+from tidemark.plans.sqltext import LOG_ASC, LOG_DESC, state_of, summary_over, utc_day
 from tidemark.plans.state import state_dump
 from tidemark.spec import EMP
 
+# First days of the months that staff turnover is reported for.
+REPORT_MONTHS = (dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1))
+
 
 def department_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headcount and salary statistics per department over the live rows of the state dump."""
@@ -32,6 +38,11 @@ def daily_department_summary(spark: SparkSession, root: str) -> DataFrame:
     return sm.daily_summary(log, EMP, bounds["lo"], bounds["hi"])
 
 
+def monthly_department_turnover(spark: SparkSession, root: str, months: Sequence[dt.date] = REPORT_MONTHS) -> DataFrame:
+    """Average staff and payroll of every department over whole months, and how many people left."""
+    return sm.monthly_turnover(event_log(spark, root), EMP, months)
+
+
 def department_freshness(spark: SparkSession, root: str, ts_ms: int = AS_OF_MS) -> DataFrame:
     """Per department at ``ts_ms``: live employees and how long ago the newest and oldest of
     their last changes were captured, to spot departments whose data went stale."""
@@ -84,3 +95,28 @@ DEPARTMENT_FRESHNESS_SQL = f"""
 SELECT dept_name, count(*) AS headcount, {AS_OF_MS} - max(cdc_ts_ms) AS newest_age_ms,
        {AS_OF_MS} - min(cdc_ts_ms) AS oldest_age_ms
 FROM ({state_of(where=f'cdc_ts_ms <= {AS_OF_MS}')}) WHERE NOT is_deleted GROUP BY dept_name"""
+
+MONTHLY_DEPARTMENT_TURNOVER_SQL = f"""
+WITH m AS (
+  SELECT CAST(d AS DATE) AS month, epoch_ms(d) AS a, epoch_ms(d + INTERVAL 1 MONTH) AS b
+  FROM (VALUES {", ".join(f"(TIMESTAMP '{m}')" for m in REPORT_MONTHS)}) t(d)
+),
+v AS (
+  SELECT *, lead(cdc_ts_ms) OVER (PARTITION BY emp_id ORDER BY {LOG_ASC}) AS until FROM bronze_history
+),
+s AS (
+  SELECT month, dept_name, any_value(b - a) AS len,
+         sum(greatest(0, least(coalesce(until, b), b) - greatest(cdc_ts_ms, a))) AS ms,
+         sum(coalesce(salary, 0) * greatest(0, least(coalesce(until, b), b) - greatest(cdc_ts_ms, a))) AS pay
+  FROM v, m WHERE cdc_op IS DISTINCT FROM 'd' GROUP BY ALL
+),
+l AS (
+  SELECT month, dept_name, any_value(b - a) AS len, count(DISTINCT emp_id) AS leavers
+  FROM bronze_history JOIN m ON cdc_ts_ms >= a AND cdc_ts_ms < b WHERE cdc_op = 'd' GROUP BY ALL
+)
+SELECT coalesce(s.month, l.month) AS month, coalesce(s.dept_name, l.dept_name) AS dept_name,
+       coalesce(ms, 0) / coalesce(s.len, l.len) AS avg_headcount,
+       CAST(coalesce(pay, 0) AS DOUBLE) / coalesce(s.len, l.len) AS avg_payroll, coalesce(leavers, 0) AS leavers,
+       CASE WHEN ms > 0 THEN coalesce(leavers, 0) / (ms / s.len) END AS turnover
+FROM s FULL JOIN l ON s.month = l.month AND s.dept_name IS NOT DISTINCT FROM l.dept_name
+WHERE ms > 0 OR leavers > 0"""

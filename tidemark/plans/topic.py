@@ -130,7 +130,7 @@ def _image_values(spark: SparkSession, root: str, field: str) -> DataFrame:
 def decode_decimal_values(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct wire salary with its decoded value and whether it decodes."""
     wire = F.col("wire")
-    return _image_values(spark, root, "salary").select(
+    return _image_values(spark, root, "salary").where(wire != F.lit(envelope.UNREADABLE)).select(
         "wire", decode_decimal(wire).alias("salary"), decimal_is_valid(wire).alias("valid")
     )
 

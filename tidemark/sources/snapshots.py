@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.rows import rows_differ
 from tidemark.operators.sequence import dense_ranks
-from tidemark.operators.state import conform
+from tidemark.operators.state import conform, live_rows
 from tidemark.spec import TableSpec
 
 
@@ -44,6 +44,16 @@ def diff_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     return j.select(op.alias("cdc_op"), *cols).where(F.col("cdc_op").isNotNull())
 
 
+def corrective_events(state: DataFrame, copy: DataFrame, spec: TableSpec, ts_ms: int) -> DataFrame:
+    """Events that make the live rows of ``state`` equal a full ``copy`` of the source.
+
+    They bear the copy's time ``ts_ms``, which is later than every change in the state.
+    """
+    events = diff_changes(live_rows(state).select(*spec.columns), copy.select(*spec.columns), spec)
+    events = events.withColumn("cdc_ts_ms", F.lit(ts_ms).cast("bigint"))
+    return conform(events, spec.event_schema)
+
+
 def consecutive_diffs(copies: DataFrame, spec: TableSpec, date: str = "export_date") -> DataFrame:
     """:func:`diff_changes` between every copy and the one before it, keyed by the later date.
 

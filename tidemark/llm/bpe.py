@@ -240,20 +240,24 @@ def decoded_text(ids: Column | str, path: str) -> Column:
     return decoded(ids)
 
 
-def digests(text: Column | str, path: str) -> Column:
+def digests(text: Column | str, path: str, keep_ids: bool = False) -> Column:
     """Number of tokens, SHA-256 of the ids and of the text decoded from them.
 
-    Encoding and decoding share one pass, so no ids travel between Python and Spark.
+    Encoding and decoding share one pass, so ids travel from Python to Spark only with ``keep_ids``,
+    as the member ``token_ids``.
     """
+    ids_field = T.StructField("token_ids", T.ArrayType(T.LongType()))
+    schema = T.StructType([*ENCODED, ids_field] if keep_ids else [*ENCODED])
 
-    @F.pandas_udf(ENCODED)
+    @F.pandas_udf(schema)
     def digested(texts: pd.Series) -> pd.DataFrame:
         bpe, rows = load(path), []
         for text in texts:
             ids = bpe.encode(text)
             decoded = bpe.decode(ids)
-            rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-        return pd.DataFrame(rows, columns=ENCODED.names)
+            row = len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+            rows.append((*row, ids.astype("int64")) if keep_ids else row)
+        return pd.DataFrame(rows, columns=schema.names)
 
     return digested(text)
 
@@ -268,5 +272,9 @@ def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: token counts and digests of the documents that are left."""
-    return encoded_documents(docs, vocabulary_path())
+    """Pipeline stage: the text and token ids of the documents that are left, with their digests.
+
+    Repeated rows are encoded each; a NULL text has no tokens.
+    """
+    encoded = digests("text", vocabulary_path(), keep_ids=True)
+    return docs.select("doc_id", "text", encoded.alias("d")).select("doc_id", "text", "d.*")

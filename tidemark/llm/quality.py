@@ -145,9 +145,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents that pass the rules, on hosts that pass them too."""
-    slim = docs.select("text", "source")
-    bad = stored(host_verdicts(measured(slim)).filter("rejected").select("host"), "bad-hosts")
     # Kept together, the documents' own columns never meet the measures' names.
     whole = docs.select(F.struct(*docs.columns).alias("row"), "text", "source")
-    passed = measured(whole).filter(~F.col("failed")).select("row", "source")
-    return passed.join(bad, passed["source"] == bad["host"], "left_anti").select("row.*")
+    rows = stored(measured(whole).select("row", "source", "failed"), "judged-documents")
+    bad = stored(host_verdicts(rows).filter("rejected").select("host"), "bad-hosts")
+    return rows.filter(~F.col("failed")).join(bad, rows["source"] == bad["host"], "left_anti").select("row.*")

@@ -150,14 +150,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Pipeline stage: every document, with its secrets replaced by ``[removed]``."""
     found = findings(docs.select("doc_id", "text"), shared_path(spark, "secret-ledger"))
     dirty = found.filter("spans != ''").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    dirty = stored(dirty.distinct().withColumn("_dirty", F.lit(True)), "documents-with-secrets")
-    same = docs["doc_id"].eqNullSafe(dirty["_id"]) & (text_key(docs["text"]) == dirty["_key"])
-    marked = docs.join(dirty, same, "left")
+    dirty = stored(dirty.distinct().withColumn("dirty", F.lit(True)), "documents-with-secrets")
+    # Kept together, the documents' own columns never meet the names used here.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_key(F.col("text")).alias("key"))
+    same = keyed["doc_id"].eqNullSafe(dirty["_id"]) & (keyed["key"] == dirty["_key"])
+    row, clean = F.col("row"), F.col("dirty").isNull()
     # Only marked texts travel to Python; a NULL passes through it unchanged.
-    clean = F.col("_dirty").isNull()
-    fixed = _redacted(F.when(~clean, F.col("text")).otherwise(""))
-    text = F.when(clean, F.col("text")).otherwise(fixed)
-    out = marked.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(clean, F.col("n_chars")).otherwise(F.length("text")).cast("long"))
-    return out.select(docs.columns)
+    fixed = _redacted(F.when(~clean, row["text"]).otherwise(""))
+    marked = keyed.join(dirty, same, "left").select("row", "dirty", fixed.alias("fixed"))
+    new = {"text": F.col("fixed"), "n_chars": F.length("fixed").cast("long")}
+    return marked.select(
+        *(F.when(clean, row[c]).otherwise(new[c]).alias(c) if c in new else row[c].alias(c) for c in docs.columns)
+    )

@@ -188,6 +188,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
     stay = grouped(docs.select("doc_id", "text")).groupBy("root").agg(first)
     stay = stored(stay.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")), "survivors")
-    keyed = docs.withColumn("_row_key", text_key(F.col("text")))
-    same = keyed["doc_id"].eqNullSafe(stay["_id"]) & (keyed["_row_key"] == stay["_key"])
-    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_row_key"]).select(docs.columns)
+    # Kept together, the documents' own columns never meet the names used here.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_key(F.col("text")).alias("key"))
+    same = keyed["doc_id"].eqNullSafe(stay["_id"]) & (keyed["key"] == stay["_key"])
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "key"]).select("row.*")

@@ -67,7 +67,7 @@ def test_sql_statements_name_every_column():
     mysql = upsert_statement("emp_silver", "emp_silver_staging", "emp_id", cols, dialect="mysql")
     assert "ON DUPLICATE KEY UPDATE" in mysql
     ddl = create_table_statement("emp_silver", EMP.state_schema, EMP, key=["emp_id"])
-    assert '"dept_name" VARCHAR(50)' in ddl and "PRIMARY KEY" in ddl
+    assert '"dept_name" VARCHAR(100)' in ddl and "PRIMARY KEY" in ddl
 
 
 def test_guarded_merge_statement_compares_change_order():

@@ -160,14 +160,14 @@ def create_table_statement(
     not_null: Sequence[str] = (),
     dialect: str = "ansi",
 ) -> str:
-    """DDL of a warehouse table from a layer schema, text widths from the spec."""
+    """DDL of a warehouse table from a layer schema, text as wide as in the source so that none is cut."""
     def q(c: str) -> str:
         return _q(c, dialect)
 
     lines = []
     for f in schema.fields:
         null = " NOT NULL" if (f.name in not_null or f.name in key) else ""
-        sql_type = _sql_type(f.dataType, spec.warehouse_widths.get(f.name))
+        sql_type = _sql_type(f.dataType, spec.source_widths.get(f.name))
         lines.append(f"{q(f.name)} {sql_type}{null}")
     if key:
         lines.append(f"PRIMARY KEY ({', '.join(q(k) for k in key)})")

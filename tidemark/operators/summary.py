@@ -108,6 +108,55 @@ def monthly_turnover(log: DataFrame, spec: TableSpec, months: Sequence[dt.date],
     )
 
 
+def payroll_bridge(log: DataFrame, spec: TableSpec, months: Sequence[dt.date]) -> DataFrame:
+    """How the measure's total in each group got from the start to the end of each month.
+
+    Every key counts under one cause: it ``joined`` or ``departed`` (live at one end only), moved
+    between groups (``moved_out`` of the old, ``moved_in`` to the new) or stayed, where the
+    difference is ``pay_changes``.  So ``opening + joined - departed + moved_in - moved_out +
+    pay_changes = closing``.  A NULL measure counts as 0 and a NULL group is a group.
+
+    All moments are taken from one pass over the log: each key keeps its latest row before every
+    moment in one aggregation, which combines rows before the shuffle and so bears busy keys.
+    """
+    key, group, measure = spec.key, spec.group_by, spec.measure
+    ends = [(m, (m + dt.timedelta(days=31)).replace(day=1)) for m in months]
+    moments = sorted({day for span in ends for day in span})
+    order = F.struct(*LOG_ORDER)
+    held = F.struct(F.col(group).alias("group"), F.coalesce(measure, F.lit(0)).alias("pay"), is_delete(F.col("cdc_op")).alias("gone"))
+    latest = log.groupBy(key).agg(
+        *[F.max_by(held, F.when(F.col("cdc_ts_ms") < _utc_ms(day), order)).alias(f"at_{day:%Y%m%d}") for day in moments]
+    )
+    spans = [
+        F.struct(F.lit(a).alias("month"), F.col(f"at_{a:%Y%m%d}").alias("was"), F.col(f"at_{b:%Y%m%d}").alias("now"))
+        for a, b in ends
+    ]
+    staff = latest.select(F.inline(F.array(*spans)))
+    before, after = (F.coalesce(~F.col(f"{side}.gone"), F.lit(False)) for side in ("was", "now"))
+    stayed = F.col("was.group").eqNullSafe(F.col("now.group"))
+    opening, closing = F.col("was.pay"), F.col("now.pay")
+    causes = {
+        "opening": (opening, None),
+        "joined": (None, F.when(~before, closing)),
+        "departed": (F.when(~after, opening), None),
+        "moved_in": (None, F.when(before & ~stayed, closing)),
+        "moved_out": (F.when(after & ~stayed, opening), None),
+        "pay_changes": (F.when(after & stayed, closing - opening), None),
+        "closing": (None, closing),
+    }
+
+    def entry(side: int, where: str) -> F.Column:
+        amounts = [
+            F.coalesce(sides[side] if sides[side] is not None else F.lit(0), F.lit(0)).cast("decimal(20,2)").alias(name)
+            for name, sides in causes.items()
+        ]
+        return F.struct(F.col(f"{where}.group").alias(group), *amounts)
+
+    entries = F.array_compact(F.array(F.when(before, entry(0, "was")), F.when(after, entry(1, "now"))))
+    booked = staff.select("month", F.inline(entries))
+    return booked.groupBy("month", group).agg(*[F.sum(c).cast("decimal(20,2)").alias(c) for c in causes])
+
+
 def _utc_ms(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days * 86_400_000
 

@@ -18,6 +18,9 @@ from tidemark.spec import EMP
 # First days of the months that staff turnover is reported for.
 REPORT_MONTHS = (dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1))
 
+# First days of the months whose payroll is explained; the log holds the opening state of each.
+PAYROLL_MONTHS = (dt.date(2026, 1, 1), dt.date(2026, 2, 1))
+
 
 def department_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headcount and salary statistics per department over the live rows of the state dump."""
@@ -43,6 +46,11 @@ def monthly_department_turnover(spark: SparkSession, root: str, months: Sequence
     return sm.monthly_turnover(event_log(spark, root), EMP, months)
 
 
+def payroll_bridge(spark: SparkSession, root: str, months: Sequence[dt.date] = PAYROLL_MONTHS) -> DataFrame:
+    """What took every department's payroll from the start to the end of each month."""
+    return sm.payroll_bridge(event_log(spark, root), EMP, months)
+
+
 def department_freshness(spark: SparkSession, root: str, ts_ms: int = AS_OF_MS) -> DataFrame:
     """Per department at ``ts_ms``: live employees and how long ago the newest and oldest of
     their last changes were captured, to spot departments whose data went stale."""
@@ -120,3 +128,37 @@ SELECT coalesce(s.month, l.month) AS month, coalesce(s.dept_name, l.dept_name) A
        CASE WHEN ms > 0 THEN coalesce(leavers, 0) / (ms / s.len) END AS turnover
 FROM s FULL JOIN l ON s.month = l.month AND s.dept_name IS NOT DISTINCT FROM l.dept_name
 WHERE ms > 0 OR leavers > 0"""
+
+PAYROLL_BRIDGE_SQL = f"""
+WITH m AS (
+  SELECT CAST(d AS DATE) AS month, epoch_ms(d) AS a, epoch_ms(d + INTERVAL 1 MONTH) AS b
+  FROM (VALUES {", ".join(f"(TIMESTAMP '{m}')" for m in PAYROLL_MONTHS)}) t(d)
+),
+o AS (
+  SELECT month, emp_id, dept_name, coalesce(salary, 0) AS pay FROM (
+    SELECT * FROM m JOIN bronze_history ON cdc_ts_ms < a
+    QUALIFY row_number() OVER (PARTITION BY month, emp_id ORDER BY {LOG_DESC}) = 1
+  ) WHERE cdc_op <> 'd'
+),
+c AS (
+  SELECT month, emp_id, dept_name, coalesce(salary, 0) AS pay FROM (
+    SELECT * FROM m JOIN bronze_history ON cdc_ts_ms < b
+    QUALIFY row_number() OVER (PARTITION BY month, emp_id ORDER BY {LOG_DESC}) = 1
+  ) WHERE cdc_op <> 'd'
+),
+booked AS (
+  SELECT o.month, o.dept_name, o.pay AS opening, 0 AS joined, CASE WHEN c.emp_id IS NULL THEN o.pay ELSE 0 END AS departed,
+         0 AS moved_in, CASE WHEN c.emp_id IS NOT NULL AND c.dept_name IS DISTINCT FROM o.dept_name THEN o.pay ELSE 0 END AS moved_out,
+         CASE WHEN c.emp_id IS NOT NULL AND c.dept_name IS NOT DISTINCT FROM o.dept_name THEN c.pay - o.pay ELSE 0 END AS pay_changes,
+         0 AS closing
+  FROM o LEFT JOIN c USING (month, emp_id)
+  UNION ALL
+  SELECT c.month, c.dept_name, 0, CASE WHEN o.emp_id IS NULL THEN c.pay ELSE 0 END, 0,
+         CASE WHEN o.emp_id IS NOT NULL AND c.dept_name IS DISTINCT FROM o.dept_name THEN c.pay ELSE 0 END, 0, 0, c.pay
+  FROM c LEFT JOIN o USING (month, emp_id)
+)
+SELECT month, dept_name, {", ".join(
+    f"CAST(sum({c}) AS DECIMAL(20, 2)) AS {c}"
+    for c in ("opening", "joined", "departed", "moved_in", "moved_out", "pay_changes", "closing")
+)}
+FROM booked GROUP BY month, dept_name"""

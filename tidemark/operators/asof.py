@@ -53,3 +53,39 @@ def as_of(
     known = F.when(F.col("_k").isNotNull() & F.col("_t").isNotNull(), F.col("_latest._taken"))
     out = scanned.where("_late = 1").select("_row.*", known.alias("_known"))
     return out.select(*rows.columns, *[F.col("_known")[c].alias(c) for c in take])
+
+
+def covered_by(
+    events: DataFrame,
+    notes: DataFrame,
+    key: str,
+    order: Sequence[str],
+    note_id: str,
+    count: str,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """``events`` with the notes made since the event before: their ``count`` and the latest ``note_id``.
+
+    A note covers only the next event of its ``key``, one at the same position included, and no
+    event if there is none. ``order`` names the position in both inputs: non-negative integers,
+    time first, NULLs lowest; no two events of a key share one. Equally late notes are told apart by the greater ``note_id``.
+
+    The sequence of each key is scanned backwards, in which a running maximum carries the next
+    event along; busy keys are cut into time buckets as in :func:`as_of`.
+    """
+    back = [-F.coalesce(F.col(c), F.lit(-1)) for c in order]
+    places = [f"_p{i}" for i in range(len(order))]
+    at = [c.alias(p) for c, p in zip(back, places)]
+    event = F.struct(*[F.col(c) for c in events.columns]).alias("_event")
+    note = F.struct(*[-c for c in back], F.col(note_id).alias("id")).alias("_note")
+    both = notes.select(F.col(key).alias("_k"), *at, F.lit(1).alias("_late"), note).unionByName(
+        events.select(F.col(key).alias("_k"), *at, F.lit(0).alias("_late"), event), allowMissingColumns=True
+    )
+    bucket = time_bucket(places[0], bucket_width(both, "_k", places[0], bucket_rows))
+    following = F.when(F.col("_late") == 0, F.struct(*places, "_event"))
+    scanned = with_running_max(both, ["_k"], [*places, "_late"], following, bucket, "_next")
+    # Every event stands for itself too, so that those without notes remain.
+    owner = F.when(F.col("_late") == 0, F.col("_event")).otherwise(F.col("_next._event"))
+    owned = scanned.where(F.col("_k").isNotNull()).select(owner.alias("_owner"), "_note").where("_owner IS NOT NULL")
+    found = owned.groupBy("_owner").agg(F.count("_note").alias(count), F.max("_note").alias("_last"))
+    return found.select("_owner.*", count, F.col("_last.id").alias(note_id))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.wire import decimal_is_valid, decode_date, decode_decimal, decode_timestamp
 from tidemark.operators import audit, envelope
-from tidemark.operators.asof import as_of
+from tidemark.operators.asof import as_of, covered_by
 from tidemark.operators.history import most_changed
 from tidemark.operators.quality import cut_to_widths, reconcile
 from tidemark.operators.state import (
@@ -43,6 +43,9 @@ RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 # Order of topic events of one key: capture time, log position, then topic position.
 TOPIC_ORDER = ("cdc_ts_ms", "cdc_lsn", "offset", "partition")
 
+# The audited action that must come before a salary change.
+REVIEW_ACTION = "SALARY_REVIEW"
+
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     """The landed capture-topic records, every topic, as the message bus delivered them."""
@@ -63,13 +66,13 @@ def topic_events(spark: SparkSession, root: str, image: str = "coalesce") -> Dat
 
 
 def audit_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Actions of the audit topic with their capture time ``ts_ms``; one delivered again counts once."""
+    """Actions of the audit topic with their capture time and log position; one delivered again counts once."""
     raw = envelope.drop_tombstones(envelope.select_topic(records(spark, root), EMP_AUDIT_TOPIC))
     parsed = envelope.parsed_positions(envelope.spread(raw), EMP_AUDIT)
     made = parsed.where(F.col("payload.after").isNotNull())
     actions = envelope.decoded_events(made, EMP_AUDIT, "row").where("cdc_op = 'c'")
     first = earliest_per_key(actions, [EMP_AUDIT.key], ["cdc_ts_ms", "offset", "partition"])
-    return first.select(*EMP_AUDIT.columns, F.col("cdc_ts_ms").alias("ts_ms"))
+    return first.select(*EMP_AUDIT.columns, F.col("cdc_ts_ms").alias("ts_ms"), F.col("cdc_lsn").alias("lsn"))
 
 
 def audit_actions_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +80,7 @@ def audit_actions_as_of(spark: SparkSession, root: str) -> DataFrame:
     events = mark_deletes(topic_events(spark, root))
     take = ["dept_name", "designation", "salary", "is_deleted"]
     actions = as_of(audit_actions(spark, root), events, EMP.key, "ts_ms", TOPIC_ORDER, take)
-    return actions.drop("ts_ms")
+    return actions.drop("ts_ms", "lsn")
 
 
 def drop_tombstones(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +190,20 @@ def salary_change_events(spark: SparkSession, root: str) -> DataFrame:
     return earliest_per_key(changes, keys, ["offset", "partition"]).drop("partition", "offset")
 
 
+def salary_review_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every salary change with the salary reviews on record since the employee's previous one.
+
+    A change without reviews was made without the review that internal rules ask for.  Changes
+    and reviews are parsed once into narrow tables, since finding pairs reads them several times.
+    """
+    ensure_checkpoint_dir(spark)
+    changes = salary_change_events(spark, root).drop("pct_change").checkpoint()
+    reviews = audit_actions(spark, root).where(F.col("action") == REVIEW_ACTION)
+    reviews = reviews.select(EMP.key, F.col("ts_ms").alias("cdc_ts_ms"), F.col("lsn").alias("cdc_lsn"), "audit_id").checkpoint()
+    found = covered_by(changes, reviews, EMP.key, ["cdc_ts_ms", "cdc_lsn"], "audit_id", "reviews")
+    return found.select(*changes.columns, "reviews", "audit_id")
+
+
 def changed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per update with both images, the row fields it actually changed."""
     updates = _kept_updates(spark, root).where(
@@ -527,3 +544,27 @@ SELECT audit_id, a.emp_id, action, noted_at, dept_name, designation, salary,
 FROM actions a LEFT JOIN ({sql_topic_events()}) e ON e.emp_id = a.emp_id AND e.cdc_ts_ms <= a.ts_ms
 QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY cdc_ts_ms DESC NULLS LAST,
   cdc_lsn DESC NULLS LAST, "offset" DESC NULLS LAST, "partition" DESC NULLS LAST) = 1"""
+
+SALARY_REVIEW_CHECK_SQL = f"""
+WITH changes AS (SELECT *, row_number() OVER () AS id FROM ({SALARY_CHANGE_EVENTS_SQL})),
+reviews AS (
+  SELECT * FROM (
+    SELECT CAST(json_extract_string(j, '$.payload.after.audit_id') AS BIGINT) AS audit_id,
+           CAST(json_extract_string(j, '$.payload.after.emp_id') AS INTEGER) AS emp_id,
+           json_extract_string(j, '$.payload.after.action') AS action, ts_ms, coalesce(lsn, -1) AS lsn
+    FROM ({classified_records("topic = 'hrcdc.public.emp_audit'")})
+    WHERE payload_ok AND has_after AND op = 'c' AND ts_ms IS NOT NULL
+  ) WHERE audit_id IS NOT NULL AND action = '{REVIEW_ACTION}'
+  QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY ts_ms) = 1
+),
+covered AS (
+  SELECT c.id, r.audit_id, r.ts_ms, r.lsn FROM reviews r JOIN changes c ON c.emp_id = r.emp_id
+    AND (c.cdc_ts_ms > r.ts_ms OR (c.cdc_ts_ms = r.ts_ms AND coalesce(c.cdc_lsn, -1) >= r.lsn))
+  QUALIFY row_number() OVER (PARTITION BY r.audit_id ORDER BY c.cdc_ts_ms, coalesce(c.cdc_lsn, -1)) = 1
+)
+SELECT emp_id, cdc_ts_ms, cdc_lsn, old_salary, new_salary,
+       (SELECT count(*) FROM covered v WHERE v.id = c.id) AS reviews, l.audit_id
+FROM changes c LEFT JOIN (
+  SELECT id, audit_id FROM covered
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC, audit_id DESC) = 1
+) l ON l.id = c.id"""

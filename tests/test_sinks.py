@@ -51,6 +51,22 @@ def test_publish_batches_in_one_job(spark, folder):
     assert read_log(spark, folder).count() == 30
 
 
+def test_many_batches_share_a_directory_and_are_published_once(spark, folder):
+    rows = spark.range(300).withColumn("b", F.floor(F.col("id") / 3))
+    publish_batch(rows.where("b = 7").drop("b"), folder, "q", 7)
+    assert publish_batches(rows.where("b < 60"), folder, "q", "b") == [b for b in range(60) if b != 7]
+    dying = rows.withColumn("id", F.when(F.col("b") < 99, F.col("id")).otherwise(F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception):
+        publish_batches(dying, folder, "q", "b")
+    assert published_batches(spark, folder, "q") == list(range(60))
+    assert publish_batches(rows, folder, "q", "b") == list(range(60, 100))
+    # Again, together and alone.
+    assert publish_batches(rows, folder, "q", "b") == []
+    assert not publish_batch(rows.where("b = 70").drop("b"), folder, "q", 70)
+    assert sorted(r.id for r in read_log(spark, folder).collect()) == list(range(300))
+    assert len([name for name in os.listdir(folder) if name[0] not in "_."]) == 3
+
+
 def test_replace_table_keeps_versions_whole(spark, folder):
     replace_table(spark.range(3), folder)
     first = current_version(spark, folder)

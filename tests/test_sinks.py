@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,28 @@ def test_many_batches_share_a_directory_and_are_published_once(spark, folder):
     assert len([name for name in os.listdir(folder) if name[0] not in "_."]) == 3
 
 
+def test_a_replay_costs_one_pass_over_its_batch_ids(spark, folder):
+    rows = spark.range(0, 400, 1, 4).withColumn("b", F.floor(F.col("id") / 2) * 3)
+    assert publish_batches(rows.where("b < 300"), folder, "q", "b") == list(range(0, 300, 3))
+    assert publish_batches(rows, folder, "q", "b") == list(range(300, 600, 3))
+    context = spark.sparkContext
+
+    def jobs(publish):
+        group = uuid.uuid4().hex
+        context.setJobGroup(group, "replay")
+        try:
+            assert not publish()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(lambda: publish_batch(rows.where("b = 303").drop("b"), folder, "q", 303)) == 0
+    # The ids' shuffle and its result.
+    assert jobs(lambda: publish_batches(rows, folder, "q", "b")) <= 2
+    assert publish_batch(spark.range(1), folder, "q", 304)
+    assert published_batches(spark, folder, "q") == sorted([*range(0, 600, 3), 304])
+
+
 def test_replace_table_keeps_versions_whole(spark, folder):
     replace_table(spark.range(3), folder)
     first = current_version(spark, folder)

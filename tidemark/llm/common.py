@@ -31,6 +31,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`stored`, and the shuffles behind ``df`` leave the executors' disks as soon as it is written."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        # The setting counts for plans made from here on.
+        return stored(df.select("*"), name)
+    finally:
+        conf.set(setting, before)
+
+
 def text_key(text: Column) -> Column:
     """With a document's id, tells rows apart where an id repeats with another text."""
     return F.xxhash64(text)

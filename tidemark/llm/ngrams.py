@@ -8,6 +8,9 @@ Every word and every pair of the training texts counts, however rare. The ``SENT
 words and ``SENT_PAIRS`` most common pairs are also sent to every task. That decides where a value is
 looked up and never what it is: all other words, contexts and pairs come from tables, by joins.
 
+Almost every text has pairs that are seen once, so pairs are by far the largest table. They are sorted and
+compressed in blocks, which take a few bytes a pair where a row takes dozens.
+
 A text's score is the sum of its words' back-off scores and, for each seen pair, the pair's gain
 over that.
 
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import stored_alone
 from tidemark.llm.language import held_out
 from tidemark.sources.tables import read_table
 
@@ -41,6 +44,9 @@ DISCOUNTED = 5
 # Texts are read together until they have so many words, which bounds a task's memory.
 PIECE = 1_000_000
 
+# About so many words of the training texts share a block of pairs.
+BLOCK = 4_000_000
+
 
 def _hash(word: bytes) -> int:
     """63 bits, so that an id is never negative."""
@@ -118,6 +124,15 @@ class Model:
         out[starts] = len(self.words)
         return out
 
+    def blocks(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the block that holds each key. Pairs stay with their context unless it is very common."""
+        first = np.maximum(keys >> 32, 0)
+        count = self.counts[np.where(keys >= 0, first, -1)]
+        # Only the start of a text has no count here.
+        together = (keys >= 0) & (count > 0) & (count < BLOCK // 16)
+        mixed = np.where(together, first, keys).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(33)) % np.uint64(32 + self.tokens // BLOCK)).astype(np.int32)
+
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         known = _factor(self.word_discounts, counts) * counts / max(1, self.tokens)
         return np.where(counts > 0, known, self.unknown)
@@ -140,6 +155,10 @@ class Model:
         """log10 of a seen pair's probability over what backing off would give."""
         return np.log10(_factor(self.pair_discounts, n) * n) + link_log - np.log10(lower)
 
+    def common_gain(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The same for pairs of the model's own words."""
+        return self.gain(n, self.link_log[keys >> 32], self.word_probability(self.counts[keys & 0xFFFFFFFF]))
+
 
 def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Places of ``keys`` in the sorted ``table``, -1 for those it lacks."""
@@ -170,8 +189,43 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+BLOCKS = "block int, size int, data binary"
+
+
+def packed(blocks: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One compressed row for each block, sorted by key."""
+    order = np.lexsort((keys, blocks))
+    blocks = blocks[order]
+    table = np.stack([c[order].view(np.int64) for c in (keys, *columns)])
+    ends = np.append(np.flatnonzero(np.diff(blocks)) + 1, len(blocks)) if len(blocks) else np.empty(0, int)
+    starts = np.append(0, ends[:-1])[: len(ends)]
+    data = []
+    for start, end in zip(starts, ends):
+        part = table[:, start:end].copy()
+        part[0, 1:] -= table[0, start : end - 1]
+        # Bytes of the same rank lie together, as the higher ones are mostly zero.
+        planes = np.stack([(part >> shift).astype(np.uint8) for shift in range(0, 64, 8)], axis=1)
+        data.append(pa.compress(planes.tobytes(), "zstd", asbytes=True))
+    sizes = pa.array(ends - starts, pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(blocks[starts]), sizes, pa.array(data, pa.binary())], ["block", "size", "data"])
+
+
+def unpacked(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    """The ``width`` columns of all rows, one after the other."""
+    parts = [np.empty((width, 0), np.int64)]
+    for size, data in zip(rows["size"].to_pylist(), rows["data"]):
+        planes = np.frombuffer(pa.decompress(data.as_buffer(), size * width * 8, "zstd"), np.uint8)
+        part = np.ascontiguousarray(planes.reshape(width, 8, size).transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+        part[0] = np.cumsum(part[0])
+        parts.append(part)
+    return np.concatenate(parts, axis=1)
+
+
 def pair_counts(texts: DataFrame, model: Model) -> DataFrame:
-    """``first``, ``second`` (codes) and ``n`` of every pair, the start of a text included."""
+    """Blocks of all pairs, the start of a text included: key, both codes and count.
+
+    The codes are 0 where the key tells them.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,31 +234,71 @@ def pair_counts(texts: DataFrame, model: Model) -> DataFrame:
             for ids, starts in pieces(batch.column(0)):
                 second = model.codes(ids)
                 first = model.before(second, starts)
-                order = np.argsort(pair_keys(first, second))
-                first, second = first[order], second[order]
-                new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
-                yield _batch(("first", "second", "n"), first[new], second[new], np.diff(np.append(new, len(first))))
+                keys, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+                yield packed(model.blocks(keys), keys, *np.where(keys < 0, (first[at], second[at]), 0), n)
 
-    found = texts.mapInArrow(run, "first long, second long, n long")
-    return found.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    def add(rows: pa.Table) -> pa.Table:
+        keys, first, second, n = unpacked(rows, 4)
+        order = np.argsort(keys, kind="stable")
+        new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        at = order[new]
+        block = np.full(len(at), rows["block"][0].as_py(), np.int32)
+        return pa.Table.from_batches([packed(block, keys[at], first[at], second[at], np.add.reduceat(n[order], new))])
+
+    return texts.mapInArrow(run, BLOCKS).groupBy("block").applyInArrow(add, BLOCKS)
+
+
+def common_pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of the pairs in ``rows`` whose words the model has."""
+    keys, _, _, n = unpacked(rows, 4)
+    return keys[keys >= 0], n[keys >= 0]
+
+
+def rare_pairs(pairs: DataFrame) -> DataFrame:
+    """``first``, ``second`` and ``n`` of the pairs with a word that the model lacks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, *columns = unpacked(batch, 4)
+            yield _batch(("first", "second", "n"), *(c[keys < 0] for c in columns))
+
+    return pairs.mapInArrow(run, "first long, second long, n long")
+
+
+def pair_levels(pairs: DataFrame) -> DataFrame:
+    """How many pairs have each count ``n``: ``times``, and ``common`` for those of common words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, _, _, n = unpacked(batch, 4)
+            levels, at, times = np.unique(n, return_inverse=True, return_counts=True)
+            common = np.bincount(at[keys >= 0], minlength=len(levels))
+            yield _batch(("n", "times", "common"), levels, times, common)
+
+    found = pairs.mapInArrow(run, "n long, times long, common long")
+    return found.groupBy("n").agg(F.sum("times").alias("times"), F.sum("common").alias("common"))
 
 
 def _batch(names: tuple[str, ...], *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], list(names))
 
 
-def _of_counts(table: DataFrame) -> dict[int, int]:
-    rows = table.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-    return {r["n"]: r["count"] for r in rows}
+def _sums(at: np.ndarray, size: int, *columns: np.ndarray) -> list[np.ndarray]:
+    """Each column added up by place; without rows ``bincount`` would return integers."""
+    return [np.bincount(at, c, size).astype(float) for c in columns]
+
+
+def _of_counts(levels: DataFrame) -> dict[int, int]:
+    return {r["n"]: r["times"] for r in levels.filter(F.col("n") <= DISCOUNTED + 1).collect()}
 
 
-def least_count(table: DataFrame, most: int) -> int:
-    """A count that at most ``most`` rows of ``table`` reach: the least one, or from 64 on a power of two."""
+def least_count(levels: DataFrame, most: int) -> int:
+    """A count that at most ``most`` of all ``times`` reach: the least one, or from 64 on a power of two."""
     power = F.pow(F.lit(2), F.length(F.bin("n")) - 1).cast("long")
-    levels = table.groupBy(F.when(F.col("n") < 64, F.col("n")).otherwise(power).alias("level")).count()
+    levels = levels.groupBy(F.when(F.col("n") < 64, F.col("n")).otherwise(power).alias("level")).agg(F.sum("times").alias("times"))
     least = None
     for r in levels.orderBy(F.desc("level")).collect():  # at most 120 rows
-        most -= r["count"]
+        most -= r["times"]
         if most < 0:
             return least or 2 * r["level"]
         least = r["level"]
@@ -214,16 +308,17 @@ def least_count(table: DataFrame, most: int) -> int:
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model of all ``docs`` (``text``), and the table of what it does not hold itself.
 
-    The table has ``key``, a word's code or a pair's key, a word's count ``n`` (0 for pairs) and
-    what it adds to a score (``more``).
+    The table has blocks of keys (a word's code or a pair's key), counts and what each adds to a score. For pairs
+    of common words the last is left out, as it follows from the count.
     """
     texts = docs.select("text")
-    table = stored(word_counts(texts), "word-counts")
+    table = stored_alone(word_counts(texts), "word-counts")
     ends = F.sum(F.when(F.col("key") == int(END[0]), F.col("n")))
     tokens, types, starts = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(ends, F.lit(0))).first()
-    least = least_count(table, SENT_WORDS)
+    levels = table.groupBy("n").agg(F.count("*").alias("times"))
+    least = least_count(levels, SENT_WORDS)
     common = table.filter(F.col("n") >= least).toArrow().sort_by("key")
-    of_words = _of_counts(table)
+    of_words = _of_counts(levels)
     d = discounts(of_words)
     lost = sum(n * r * (1 - d[r]) for r, n in of_words.items() if r <= DISCOUNTED)
     # At least half a token is left to unknown words, taken from all others alike.
@@ -234,25 +329,28 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     none = np.empty(0, np.int64)
     counts = np.append(common["n"].to_numpy(), 0)
     model = Model(tokens, types, d, unknown, common["key"].to_numpy(), counts, none, none, none, none, none)
-    pairs = stored(pair_counts(texts, model), "pair-counts")
-    model.pair_discounts = discounts(_of_counts(pairs))
+    pairs = stored_alone(pair_counts(texts, model), "pair-counts")
+    levels = pair_levels(pairs)
+    model.pair_discounts = discounts(_of_counts(levels))
+    least_sent = least_count(levels.select("n", F.col("common").alias("times")), SENT_PAIRS)
     rare = table.filter(F.col("n") < least).select(F.bitwise_not("key").alias("word"), "n")
-    return model, _look_up_table(model, pairs, rare, starts)
+    return model, _look_up_table(model, pairs, rare, starts, least_sent)
 
 
-def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int) -> DataFrame:
-    """Weigh all contexts, give the model those of its own words and its pairs, and return the rest."""
+def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int, least: int) -> DataFrame:
+    """Weigh all contexts, give the model those of its own words and pairs counted ``least`` times, and return the rest."""
     # Only words that the model lacks are joined, so no common word becomes a join key.
-    apart = pairs.filter("second < 0").join(rare.select(F.col("word").alias("second"), F.col("n").alias("n_second")), "second")
-    apart = stored(apart.select("first", "second", "n", "n_second"), "pairs-of-rare-words")
-    pairs = pairs.filter("second >= 0").withColumn("n_second", F.lit(0).cast("long")).union(apart)
+    others = rare_pairs(pairs)
+    apart = others.filter("second < 0").join(rare.select(F.col("word").alias("second"), F.col("n").alias("n_second")), "second")
+    apart = apart.select("first", "second", "n", "n_second")
+    others = stored_alone(others.filter("second >= 0").withColumn("n_second", F.lit(0).cast("long")).union(apart), "pairs-of-rare-words")
 
     # One shuffle brings a rare word's count and what follows it together.
     zero = F.lit(0.0)
-    parts = _context_sums(model, pairs).select(F.col("first").alias("word"), F.lit(0).cast("long").alias("n"), "seen", "lower")
+    parts = _context_sums(model, pairs, others).select(F.col("first").alias("word"), F.lit(0).cast("long").alias("n"), "seen", "lower")
     parts = parts.union(rare.select("word", "n", zero, zero))
-    contexts = stored(parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "seen", "lower"))), "contexts")
-    own = contexts.filter("word >= 0").toArrow()
+    contexts = stored_alone(parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "seen", "lower"))), "contexts")
+    own = contexts.filter("word >= 0").select("word", "seen", "lower").toArrow()
     seen, lower = np.zeros(len(model.counts)), np.zeros(len(model.counts))
     seen[own["word"].to_numpy()], lower[own["word"].to_numpy()] = own["seen"].to_numpy(), own["lower"].to_numpy()
     # Every text has one end, so as many texts start.
@@ -264,29 +362,48 @@ def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int)
         model = shared.value
         for batch in batches:
             word, n, seen, lower = (c.to_numpy() for c in batch.columns)
-            link, backoff = model.context_logs(n, seen, lower)
+            _, backoff = model.context_logs(n, seen, lower)
             more = np.log10(model.word_probability(n) / model.unknown) + backoff
-            yield _batch(("key", "n", "more", "link"), word, n, more, link)
+            yield packed(model.blocks(word), word, n, more)
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, n, seen, lower = (c.to_numpy() for c in batch.columns)
+            yield _batch(("first", "link"), word, shared.value.context_logs(n, seen, lower)[0])
 
     def pair_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             first, second, n, n_second, link = (c.to_numpy() for c in batch.columns)
             link = np.where(first >= 0, model.link_log[np.maximum(first, 0)], link)
-            more = model.gain(n, link, _lower(model, second, n_second))
-            yield _batch(("key", "n", "more"), pair_keys(first, second), np.zeros_like(n), more)
+            keys = pair_keys(first, second)
+            yield packed(model.blocks(keys), keys, np.zeros_like(n), model.gain(n, link, _lower(model, second, n_second)))
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = common_pairs(batch)
+            keys, n = keys[n >= least], n[n >= least]
+            yield packed(np.zeros(len(keys), np.int32), keys, n)
 
-    words = contexts.filter("word < 0").mapInArrow(word_values, "key long, n long, more double, link double")
-    links = words.select(F.col("key").alias("first"), "link")
-    linked = pairs.filter("first >= 0").withColumn("link", F.lit(0.0)).union(
-        pairs.filter("first < 0").join(links, "first").select(*pairs.columns, "link")
+    def seldom(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = common_pairs(batch)
+            keys, n = keys[n < least], n[n < least]
+            yield packed(shared.value.blocks(keys), keys, n, np.zeros(len(n)))
+
+    words = contexts.filter("word < 0")
+    linked = others.filter("first >= 0").withColumn("link", F.lit(0.0)).union(
+        others.filter("first < 0").join(words.mapInArrow(links, "first long, link double"), "first").select(*others.columns, "link")
     )
-    common = pairs.filter("first >= 0 AND second >= 0")
-    sent = (F.col("first") >= 0) & (F.col("second") >= 0) & (F.col("n") >= least_count(common, SENT_PAIRS))
-    values = "key long, n long, more double"
-    held = linked.filter(sent).mapInArrow(pair_values, values).select("key", "more").toArrow().sort_by("key")
-    model.pairs, model.gains = held["key"].to_numpy(), held["more"].to_numpy()
-    return words.drop("link").union(linked.filter(~sent).mapInArrow(pair_values, values))
+    keys, n = unpacked(pairs.mapInArrow(often, BLOCKS).toArrow(), 2)
+    order = np.argsort(keys)
+    model.pairs, n = keys[order], n[order]
+    model.gains = np.empty(len(n))
+    for at in range(0, len(n), PIECE):
+        part = slice(at, at + PIECE)
+        model.gains[part] = model.common_gain(model.pairs[part], n[part])
+    rest = words.mapInArrow(word_values, BLOCKS).union(linked.mapInArrow(pair_values, BLOCKS))
+    return rest.union(pairs.mapInArrow(seldom, BLOCKS))
 
 
 def _lower(model: Model, second: np.ndarray, n_second: np.ndarray) -> np.ndarray:
@@ -294,27 +411,26 @@ def _lower(model: Model, second: np.ndarray, n_second: np.ndarray) -> np.ndarray
     return model.word_probability(np.where(second >= 0, model.counts[np.maximum(second, 0)], n_second))
 
 
-def _context_sums(model: Model, pairs: DataFrame) -> DataFrame:
-    """Parts of ``seen`` and ``lower`` by ``first``; each task adds up the model's own words."""
+def _context_sums(model: Model, pairs: DataFrame, others: DataFrame) -> DataFrame:
+    """Parts of ``seen`` and ``lower`` by ``first``, from blocks of common words' pairs and rows of all others."""
     shared = pairs.sparkSession.sparkContext.broadcast(model)
-    names = ("first", "seen", "lower")
+    names, types = ("first", "seen", "lower"), "first long, seen double, lower double"
+
+    def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            keys, n = common_pairs(batch)
+            first, at = np.unique(keys >> 32, return_inverse=True)
+            seen, lower = _factor(model.pair_discounts, n) * n, _lower(model, keys & 0xFFFFFFFF, n)
+            yield _batch(names, first, *_sums(at, len(first), seen, lower))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        sums = np.zeros((2, len(model.counts)))
         for batch in batches:
             first, second, n, n_second = (c.to_numpy() for c in batch.columns)
-            seen, lower = _factor(model.pair_discounts, n) * n, _lower(model, second, n_second)
-            own = first >= 0
-            np.add.at(sums[0], first[own], seen[own])
-            np.add.at(sums[1], first[own], lower[own])
-            yield _batch(names, first[~own], seen[~own], lower[~own])
-        used = np.flatnonzero(sums[0])
-        for at in range(0, len(used), 100_000):
-            part = used[at : at + 100_000]
-            yield _batch(names, part, *sums[:, part])
+            yield _batch(names, first, _factor(model.pair_discounts, n) * n, _lower(model, second, n_second))
 
-    return pairs.mapInArrow(add, "first long, seen double, lower double")
+    return pairs.mapInArrow(add_common, types).union(others.mapInArrow(add_others, types))
 
 
 SCORED = (
@@ -355,12 +471,32 @@ def score(docs: DataFrame, model: Model, lookup: DataFrame) -> DataFrame:
 
     own = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*own).alias("own"), scored("text").alias("s"))
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-    found = rows.select("row", F.explode("s.open").alias("key")).join(lookup, "key").groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("known"),
-        F.sum(F.log10(2 * F.col("n") + 1)).alias("base"),  # nothing for pairs
-        F.sum("more").alias("more"),
-    )
+    rows = stored_alone(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, open_ = batch.columns
+            keys = open_.flatten().to_numpy()
+            yield packed(shared.value.blocks(keys), keys, np.repeat(row.to_numpy(), open_.value_lengths().to_numpy()))
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        model = shared.value
+        keys, row = unpacked(asked, 2)
+        table, n, more = unpacked(held, 3)
+        order = np.argsort(table)
+        at = find(table[order], keys)
+        keys, row, at = keys[at >= 0], row[at >= 0], order[at[at >= 0]]
+        n, more, common = n[at], more.view(float)[at], keys >= 0
+        more[common] = model.common_gain(keys[common], n[common])
+        n[common] = 0  # only words add to the counts
+        row, at = np.unique(row, return_inverse=True)
+        known = np.bincount(at[n > 0], minlength=len(row))
+        sums = _sums(at, len(row), np.log10(2 * n + 1), more)
+        return pa.Table.from_batches([_batch(("row", "known", "base", "more"), row, known, *sums)])
+
+    asked = rows.select("row", "s.open").mapInArrow(ask, BLOCKS).groupBy("block")
+    found = asked.cogroup(lookup.groupBy("block")).applyInArrow(answer, "row long, known long, base double, more double")
+    found = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
     add = lambda a, b: F.col(f"s.{a}") + F.coalesce(b, F.lit(0))
     return rows.join(found, "row", "left").select(
         "own.*",

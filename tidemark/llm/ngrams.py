@@ -395,13 +395,16 @@ def _look_up_table(model: Model, pairs: DataFrame, rare: DataFrame, starts: int,
     linked = others.filter("first >= 0").withColumn("link", F.lit(0.0)).union(
         others.filter("first < 0").join(words.mapInArrow(links, "first long, link double"), "first").select(*others.columns, "link")
     )
-    keys, n = unpacked(pairs.mapInArrow(often, BLOCKS).toArrow(), 2)
+    held = pairs.mapInArrow(often, BLOCKS).toArrow()
+    keys = np.empty(sum(held["size"].to_pylist()), np.int64)
+    gains, end = np.empty(len(keys)), 0
+    # One block at a time, so that only the result needs room.
+    for at in range(len(held)):
+        found, n = unpacked(held.slice(at, 1), 2)
+        part = slice(end, end := end + len(found))
+        keys[part], gains[part] = found, model.common_gain(found, n)
     order = np.argsort(keys)
-    model.pairs, n = keys[order], n[order]
-    model.gains = np.empty(len(n))
-    for at in range(0, len(n), PIECE):
-        part = slice(at, at + PIECE)
-        model.gains[part] = model.common_gain(model.pairs[part], n[part])
+    model.pairs, model.gains = keys[order], gains[order]
     rest = words.mapInArrow(word_values, BLOCKS).union(linked.mapInArrow(pair_values, BLOCKS))
     return rest.union(pairs.mapInArrow(seldom, BLOCKS))
 
